@@ -1,0 +1,61 @@
+"""A Parquet table kept as numbered versions with a commit log.
+
+Each commit writes a complete new version folder and then appends one row to
+``_commits``. Readers only see versions that reached the log, so a job that
+stops between the two steps leaves nothing half-visible; rerunning it
+rewrites the same version number.
+"""
+
+from __future__ import annotations
+
+import json
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from demandlens.session import path_exists
+
+COMMIT_SCHEMA = "version int, committed_at timestamp, info string"
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log_path = f"{self.root}/_commits"
+
+    def commits(self) -> DataFrame | None:
+        if not path_exists(self.spark, self.log_path):
+            return None
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.log_path)
+
+    def latest(self) -> tuple[int, dict] | None:
+        log = self.commits()
+        if log is None:
+            return None
+        row = log.orderBy(F.col("version").desc()).select("version", "info").first()
+        if row is None:
+            return None
+        return int(row["version"]), json.loads(row["info"] or "{}")
+
+    def version_path(self, version: int) -> str:
+        return f"{self.root}/v{version:06d}"
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        if version is None:
+            last = self.latest()
+            if last is None:
+                return None
+            version = last[0]
+        return self.spark.read.parquet(self.version_path(version))
+
+    def commit(self, df: DataFrame, info: dict | None = None) -> int:
+        last = self.latest()
+        version = 0 if last is None else last[0] + 1
+        df.write.mode("overwrite").parquet(self.version_path(version))
+        entry = self.spark.createDataFrame(
+            [(version, datetime.now(timezone.utc).replace(tzinfo=None), json.dumps(info or {}))],
+            COMMIT_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        return version
