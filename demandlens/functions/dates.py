@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Year, month and day with '/' or '-', optionally a space and a time of day.
-EXPORT_DATE = r"^(\d{4})[/-](\d{1,2})[/-](\d{1,2})(?: \d{1,2}:\d{2}(?::\d{2})?)?$"
+from demandlens.functions.text import trim_spaces
+
+# Year, month and day with '/' or '-', optionally a space and a time of day;
+# group 1 is the day part.
+EXPORT_DATE = r"^(\d{4}[/-]\d{1,2}[/-]\d{1,2})(?: \d{1,2}:\d{2}(?::\d{2})?)?$"
 # A date as typed in a request: year, month and day only.
-ENTERED_DATE = r"^(\d{4})[/-](\d{1,2})[/-](\d{1,2})$"
+ENTERED_DATE = r"^(\d{4}[/-]\d{1,2}[/-]\d{1,2})$"
 
 
 def _parse(col: Column | str, pattern: str) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    s = F.regexp_replace(c, r"^[\s　]+|[\s　]+$", "")
-    canonical = F.concat_ws("-", *[F.regexp_extract(s, pattern, i) for i in (1, 2, 3)])
-    return F.when(s.rlike(pattern), F.try_to_date(canonical, "yyyy-M-d"))
+    """One regex pass keeps the day part (empty when the text does not fit);
+    ``try_to_date`` then rejects days that do not exist."""
+    day = F.translate(F.regexp_extract(trim_spaces(col), pattern, 1), "/", "-")
+    return F.try_to_date(day, "yyyy-M-d")
 
 
 def parse_export_date(col: Column | str) -> Column:

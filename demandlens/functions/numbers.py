@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from demandlens.functions.text import trim_spaces
+
 # Text that reads as a decimal number with an optional sign.
 DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)$"
 # Text that reads as a whole number with an optional sign.
 WHOLE_TEXT = r"^[+-]?\d+$"
 # Every backslash (the yen sign of the export) and thousands comma.
-YEN_AND_COMMAS = r"[\\,]"
+YEN_AND_COMMAS = "\\,"
 
 
 def _strip_number(col: Column | str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    removed = F.regexp_replace(c, YEN_AND_COMMAS, "")
-    return F.regexp_replace(removed, r"^[\s　]+|[\s　]+$", "")
+    return trim_spaces(F.translate(c, YEN_AND_COMMAS, ""))
 
 
 def parse_amount(col: Column | str) -> Column:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing ASCII white space and U+3000 ideographic spaces.
-EDGE_SPACES = r"^[\s　]+|[\s　]+$"
+# ASCII white space and the U+3000 ideographic space, trimmed from both ends.
+EDGE_SPACES = " \t\n\r\f\u000b\u3000"
 
 # Six product attributes that identify a series, in selection order.
 ATTRIBUTES = ["model", "capacity", "poles", "contact", "connection", "voltage"]
@@ -19,7 +19,7 @@ MISSING_ATTRIBUTE = "-"
 
 def trim_spaces(col: Column | str) -> Column:
     """Remove leading and trailing ASCII and ideographic spaces."""
-    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, EDGE_SPACES, "")
+    return F.btrim(F.col(col) if isinstance(col, str) else col, F.lit(EDGE_SPACES))
 
 
 def clean_attribute(col: Column | str, numeric: bool = False) -> Column:
@@ -27,7 +27,7 @@ def clean_attribute(col: Column | str, numeric: bool = False) -> Column:
     s = trim_spaces(col)
     s = F.when(s != "", s)
     if numeric:
-        s = F.regexp_replace(s, r"\.0$", "")
+        s = F.when(s.endswith(F.lit(".0")), F.substring(s, F.lit(1), F.length(s) - 2)).otherwise(s)
     return s
 
 
