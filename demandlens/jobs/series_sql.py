@@ -291,3 +291,7 @@ SELECT model, month, SUM(quantity * unit_price) AS order_amount, SUM(quantity *
 FROM counting_lines GROUP BY model, month"""
 
 WRITE_SERIES_RESULTS_SQL = MONTHLY_DEMAND_SQL
+
+STREAM_DAILY_DEMAND_SQL = "WITH " + MODEL_SERIES_CTE + """
+SELECT model, due_date, CAST(COALESCE(SUM(quantity), 0) AS DOUBLE) AS value
+FROM counting_lines GROUP BY model, due_date"""

@@ -71,8 +71,12 @@ def decoded(uploads: DataFrame) -> DataFrame:
 
 def header_fields(uploads: DataFrame) -> DataFrame:
     """One row per header field: position, raw name, trimmed name, mapped field."""
+    return header_fields_of(decoded(uploads.where(F.col("row_no") == 0)))
+
+
+def header_fields_of(heads: DataFrame) -> DataFrame:
+    """Header fields of decoded header lines (``upload_id``, ``text``)."""
     mapping = F.create_map(*[F.lit(x) for kv in HEADER_FIELDS.items() for x in kv])
-    heads = decoded(uploads.where(F.col("row_no") == 0))
     fields = heads.select("upload_id", F.posexplode(split_fields(F.col("text"))).alias("position", "raw_name"))
     return fields.select("upload_id", F.col("position").cast("int"), "raw_name",
                          trim_spaces("raw_name").alias("name")) \
@@ -81,7 +85,12 @@ def header_fields(uploads: DataFrame) -> DataFrame:
 
 def header_maps(uploads: DataFrame) -> DataFrame:
     """Per file: number of header fields and a map from column to position."""
-    fields = header_fields(uploads)
+    return header_maps_of(decoded(uploads.where(F.col("row_no") == 0)))
+
+
+def header_maps_of(heads: DataFrame) -> DataFrame:
+    """Header maps of decoded header lines (``upload_id``, ``text``)."""
+    fields = header_fields_of(heads)
     firsts = fields.where(F.col("field").isNotNull()).groupBy("upload_id", "field").agg(
         F.min("position").alias("position"))
     widths = fields.groupBy("upload_id").agg(F.count(F.lit(1)).alias("width"))
