@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from demandlens.jobs.base import cleaned
 from demandlens.plans import reports as rp
 from demandlens.plans import requests as rq
-from demandlens.session import path_exists, work_folder
+from demandlens.session import cut_lineage, path_exists, work_folder
 from demandlens.sources.tables import read_table
 
 REPORT_COLUMNS = ["request_id", "valid", "reason", "start_date", "end_date", "model", "capacity", "poles",
@@ -32,6 +32,11 @@ def _series(spark: SparkSession, tables: str, valid: DataFrame) -> DataFrame:
     return rq.request_series(_matched(spark, tables, valid), valid)
 
 
+def _shared_series(spark: SparkSession, tables: str, valid: DataFrame) -> DataFrame:
+    """Request series materialised once, for reports that read it several times."""
+    return cut_lineage(_series(spark, tables, valid))
+
+
 def validate_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Every request with its normalised fields; rejected ones are also written apart."""
     checked = checked_requests(spark, tables).select(*REPORT_COLUMNS)
@@ -55,8 +60,8 @@ def request_coverage(spark: SparkSession, tables: str) -> DataFrame:
 
 def overview_report(spark: SparkSession, tables: str) -> DataFrame:
     """Summary statistics per request; the series and histograms are written too."""
-    valid = valid_requests(spark, tables)
-    series = _series(spark, tables, valid)
+    valid = cut_lineage(valid_requests(spark, tables))
+    series = _shared_series(spark, tables, valid)
     root = work_folder(spark, "overview_report", tables)
     series.write.mode("overwrite").parquet(f"{root}/series")
     rp.request_histograms(series, valid).write.mode("overwrite").parquet(f"{root}/histogram")
@@ -65,7 +70,7 @@ def overview_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def difference_report(spark: SparkSession, tables: str) -> DataFrame:
     valid = valid_requests(spark, tables)
-    out = rp.differences(_series(spark, tables, valid))
+    out = rp.differences(_shared_series(spark, tables, valid))
     path = work_folder(spark, "difference_report", tables)
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -73,8 +78,8 @@ def difference_report(spark: SparkSession, tables: str) -> DataFrame:
 
 def forecast_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per-request holdout prediction and forecast; scores and chart rows are written too."""
-    valid = valid_requests(spark, tables)
-    scored, future, ft = rp.forecast_parts(_series(spark, tables, valid), valid)
+    valid = cut_lineage(valid_requests(spark, tables))
+    scored, future, ft = rp.forecast_parts(_shared_series(spark, tables, valid), valid)
     root = work_folder(spark, "forecast_report", tables)
     rp.forecast_table(scored, future).write.mode("overwrite").parquet(f"{root}/forecast")
     table = spark.read.parquet(f"{root}/forecast")
@@ -114,7 +119,8 @@ def run_requests(spark: SparkSession, tables: str, root: str) -> DataFrame:
     pending = valid if done is None else valid.join(done.select("request_id"), "request_id", "left_anti")
     if pending.limit(1).count() > 0:
         batch = 0 if done is None else (done.agg(F.max("batch")).first()[0] or 0) + 1
-        series = _series(spark, tables, pending)
+        pending = cut_lineage(pending)
+        series = _shared_series(spark, tables, pending)
         scored, future, ft = rp.forecast_parts(series, pending)
         outputs = {
             "overview": rp.overview(series),

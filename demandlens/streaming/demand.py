@@ -92,12 +92,20 @@ class DemandSink:
     def __init__(self, root: str, series_cols: Sequence[str], period: str, start: str, end: str):
         self.root = root.rstrip("/")
         self.series_cols, self.period, self.start, self.end = list(series_cols), period, start, end
+        self._done: list[int] | None = None
 
     def committed(self, spark: SparkSession) -> list[int]:
-        path = f"{self.root}/commits"
-        if not path_exists(spark, path):
-            return []
-        return sorted(r[0] for r in spark.read.schema("batch long").parquet(path).distinct().collect())
+        """Committed batch ids; read from storage once, then kept up to date."""
+        if self._done is None:
+            path = f"{self.root}/commits"
+            self._done = [] if not path_exists(spark, path) else sorted(
+                r[0] for r in spark.read.schema("batch long").parquet(path).distinct().collect())
+        return self._done
+
+    def _commit(self, spark: SparkSession, batch_id: int) -> None:
+        spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").parquet(
+            f"{self.root}/commits/batch={batch_id}")
+        self._done = sorted(set(self.committed(spark)) | {batch_id})
 
     def _read(self, spark: SparkSession, name: str, before: int | None = None) -> DataFrame | None:
         done = [b for b in self.committed(spark) if before is None or b < before]
@@ -116,8 +124,7 @@ class DemandSink:
         updates = spark.read.parquet(f"{self.root}/updates/batch={batch_id}")
         fold_totals(self._read(spark, "totals", batch_id), updates).write.mode("overwrite").parquet(
             f"{self.root}/totals/batch={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").parquet(
-            f"{self.root}/commits/batch={batch_id}")
+        self._commit(spark, batch_id)
 
 
 def run_demand_stream(spark: SparkSession, source: str, schema, root: str, series_cols: Sequence[str],

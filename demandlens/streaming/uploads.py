@@ -24,12 +24,20 @@ STREAM_COLUMNS = ["upload_id", "row_no", "customer_code", "due_date", "model", "
 class UploadSink:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
+        self._done: list[int] | None = None
 
     def committed(self, spark: SparkSession) -> list[int]:
-        path = f"{self.root}/commits"
-        if not path_exists(spark, path):
-            return []
-        return sorted(r[0] for r in spark.read.schema("batch long").parquet(path).distinct().collect())
+        """Committed batch ids; read from storage once, then kept up to date."""
+        if self._done is None:
+            path = f"{self.root}/commits"
+            self._done = [] if not path_exists(spark, path) else sorted(
+                r[0] for r in spark.read.schema("batch long").parquet(path).distinct().collect())
+        return self._done
+
+    def _commit(self, spark: SparkSession, batch_id: int) -> None:
+        spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").parquet(
+            f"{self.root}/commits/batch={batch_id}")
+        self._done = sorted(set(self.committed(spark)) | {batch_id})
 
     def _previous(self, spark: SparkSession, name: str, batch_id: int, schema: str) -> DataFrame:
         done = [b for b in self.committed(spark) if b < batch_id]
@@ -55,8 +63,7 @@ class UploadSink:
         up.typed_rows(classified).select(*STREAM_COLUMNS).write.mode("overwrite").parquet(
             f"{self.root}/lines/batch={batch_id}")
         up.rejected_rows(classified).write.mode("overwrite").parquet(f"{self.root}/rejected/batch={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").parquet(
-            f"{self.root}/commits/batch={batch_id}")
+        self._commit(spark, batch_id)
 
     def read(self, spark: SparkSession, name: str) -> DataFrame:
         done = self.committed(spark)
