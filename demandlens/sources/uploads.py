@@ -21,7 +21,9 @@ CHARSET = "windows-31j"
 # One CSV field: double-quoted with "" for a literal quote, or unquoted.
 FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
 WELL_FORMED = rf"^{FIELD}(?:,{FIELD})*$"
-FIELD_AT_START = rf"(?:^|,)({FIELD})"
+# Each field with the comma before it; a comma is put in front of the line so
+# that every field, the first one too, has one and no match is empty.
+COMMA_FIELD = rf",({FIELD})"
 
 # Japanese header names of the upload files and the columns they map to.
 HEADER_FIELDS = {
@@ -62,7 +64,7 @@ def _unquote(field: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """The fields of one CSV line, quotes removed."""
-    return F.transform(F.regexp_extract_all(text, F.lit(FIELD_AT_START), 1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(COMMA_FIELD), 1), _unquote)
 
 
 def decoded(uploads: DataFrame) -> DataFrame:
