@@ -50,53 +50,55 @@ def clean_order_lines(spark: SparkSession, tables: str) -> DataFrame:
 def quarantine_order_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Current lines whose quantity or due date is unreadable, with the reason."""
     path = work_folder(spark, "quarantine_order_lines", tables)
-    ops.quarantine_lines(current(spark, tables)).write.mode("overwrite").parquet(path)
+    ops.quarantine_lines(current(spark, tables, ["quantity", "due_date"])).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def parse_currency(spark: SparkSession, tables: str) -> DataFrame:
-    return current(spark, tables).select(
+    return current(spark, tables, ["unit_price", "shipped_amount"]).select(
         *ops.LINE_KEY, parse_amount("unit_price").alias("unit_price"),
         parse_amount("shipped_amount").alias("shipped_amount"))
 
 
 def parse_quantity(spark: SparkSession, tables: str) -> DataFrame:
-    return current(spark, tables).select(
+    return current(spark, tables, ["quantity", "shipped_quantity"]).select(
         *ops.LINE_KEY, parse_whole("quantity").alias("quantity"),
         parse_whole("shipped_quantity", default=0).alias("shipped_quantity"))
 
 
 def coerce_dates(spark: SparkSession, tables: str) -> DataFrame:
-    return current(spark, tables).select(
+    return current(spark, tables, ops.DATE_COLUMNS).select(
         *ops.LINE_KEY, *[parse_export_date(c).alias(c) for c in ops.DATE_COLUMNS])
 
 
 def fill_attributes(spark: SparkSession, tables: str) -> DataFrame:
-    return current(spark, tables).select(*ops.LINE_KEY, *[fill_attribute(a).alias(a) for a in ATTRIBUTES])
+    return current(spark, tables, ATTRIBUTES).select(*ops.LINE_KEY, *[fill_attribute(a).alias(a) for a in ATTRIBUTES])
 
 
 def derive_amounts(spark: SparkSession, tables: str) -> DataFrame:
-    lines = ops.exclude_customer(cleaned(spark, tables))
+    lines = ops.exclude_customer(cleaned(spark, tables, ["customer_code", "quantity", "unit_price",
+                                                         "unit_variable_cost"]))
     return ops.derive_amounts(lines).select(*ops.LINE_KEY, "order_amount", "variable_cost", "gross_profit")
 
 
 def exclude_customer(spark: SparkSession, tables: str) -> DataFrame:
-    return ops.exclude_customer(current(spark, tables)).select(*ops.LINE_KEY, "customer_code")
+    return ops.exclude_customer(current(spark, tables, ["customer_code"])).select(*ops.LINE_KEY, "customer_code")
 
 
 def filter_date_range(spark: SparkSession, tables: str) -> DataFrame:
-    lines = current(spark, tables).select(*ops.LINE_KEY, parse_export_date("due_date").alias("due_date"))
+    lines = current(spark, tables, ["due_date"]).select(*ops.LINE_KEY, parse_export_date("due_date").alias("due_date"))
     return ops.filter_date_range(lines, FILTER_START, FILTER_END)
 
 
 def filter_attributes(spark: SparkSession, tables: str) -> DataFrame:
-    lines = current(spark, tables).select(
+    lines = current(spark, tables, ["model", "capacity"]).select(
         *ops.LINE_KEY, fill_attribute("model").alias("model"), fill_attribute("capacity").alias("capacity"))
     return ops.filter_attributes(lines, SAMPLE_SELECTION)
 
 
 def attribute_mismatch_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return ops.attribute_mismatches(cleaned(spark, tables), read_table(spark, tables, "products"))
+    lines = cleaned(spark, tables, ["product_code", *ATTRIBUTES])
+    return ops.attribute_mismatches(lines, read_table(spark, tables, "products"))
 
 
 __all__ = ["merge_exports", "upsert_order_lines", "clean_order_lines", "quarantine_order_lines",

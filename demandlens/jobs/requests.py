@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandlens.functions.text import ATTRIBUTES
 from demandlens.jobs.base import cleaned
 from demandlens.plans import reports as rp
 from demandlens.plans import requests as rq
@@ -25,7 +26,8 @@ def valid_requests(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _matched(spark: SparkSession, tables: str, valid: DataFrame) -> DataFrame:
-    return rq.match_requests(rq.daily_line_groups(cleaned(spark, tables)), valid)
+    lines = cleaned(spark, tables, ["customer_code", "due_date", "quantity", *ATTRIBUTES])
+    return rq.match_requests(rq.daily_line_groups(lines), valid)
 
 
 def _series(spark: SparkSession, tables: str, valid: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def request_demand_series(spark: SparkSession, tables: str) -> DataFrame:
 
 def request_coverage(spark: SparkSession, tables: str) -> DataFrame:
     valid = valid_requests(spark, tables)
-    matched = _matched(spark, tables, valid)
+    matched = cut_lineage(_matched(spark, tables, valid))
     return rq.request_coverage(matched, valid, rq.request_series(matched, valid))
 
 

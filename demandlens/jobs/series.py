@@ -27,24 +27,24 @@ K = MODEL_KEYS
 
 def monthly_demand(spark: SparkSession, tables: str) -> DataFrame:
     """Gap-free monthly demand per model; the series later jobs build on."""
-    return model_series(spark, tables)
+    return model_series(spark, tables, materialize=False)
 
 
 def demand_by_model_capacity(spark: SparkSession, tables: str) -> DataFrame:
-    return model_series(spark, tables, ["model", "capacity"])
+    return model_series(spark, tables, ["model", "capacity"], materialize=False)
 
 
 def daily_demand(spark: SparkSession, tables: str) -> DataFrame:
-    return ser.daily_totals(counting(spark, tables), ["model", "capacity"])
+    return ser.daily_totals(counting(spark, tables, ["model", "capacity"]), ["model", "capacity"])
 
 
 def calendar_spine(spark: SparkSession, tables: str) -> DataFrame:
-    models = counting(spark, tables).select(*K).distinct()
+    models = counting(spark, tables, K).select(*K).distinct()
     return ser.calendar_spine(models, K, DEMAND_START, DEMAND_END, unit="day")
 
 
 def gap_fill(spark: SparkSession, tables: str) -> DataFrame:
-    return ser.daily_series(counting(spark, tables), K, DEMAND_START, DEMAND_END)
+    return ser.daily_series(counting(spark, tables, K), K, DEMAND_START, DEMAND_END)
 
 
 def month_index(spark: SparkSession, tables: str) -> DataFrame:
@@ -68,8 +68,8 @@ def seasonal_difference(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def demand_by_customer_type(spark: SparkSession, tables: str) -> DataFrame:
-    lines = filter_date_range(cleaned(spark, tables), DEMAND_START, DEMAND_END) \
-        .withColumn("month", month_start("due_date"))
+    lines = filter_date_range(cleaned(spark, tables, ["customer_code", "due_date", "quantity"]),
+                              DEMAND_START, DEMAND_END).withColumn("month", month_start("due_date"))
     return ser.demand_by_customer_type(lines, read_table(spark, tables, "customers"),
                                        DEMAND_START, DEMAND_END)
 
@@ -224,7 +224,8 @@ def series_catalog(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def monthly_gross_profit(spark: SparkSession, tables: str) -> DataFrame:
-    lines = filter_date_range(exclude(cleaned(spark, tables)), DEMAND_START, DEMAND_END) \
+    needed = ["customer_code", "due_date", "quantity", "unit_price", "unit_variable_cost", *K]
+    lines = filter_date_range(exclude(cleaned(spark, tables, needed)), DEMAND_START, DEMAND_END) \
         .withColumn("month", month_start("due_date"))
     return ser.monthly_gross_profit(derive(lines), K)
 

@@ -38,7 +38,11 @@ def current_lines(lines: DataFrame, version_col: str = "exported_at") -> DataFra
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
-    """Typed order lines from export text (input: one row per line)."""
+    """Typed order lines from export text (input: one row per line).
+
+    Only the columns present are cleaned, so a job that reads a few columns
+    carries only those through the merge and the cleaning.
+    """
     exprs: dict[str, Column] = {
         "quantity": parse_whole("quantity"),
         "shipped_quantity": parse_whole("shipped_quantity", default=0),
@@ -49,7 +53,8 @@ def clean_lines(lines: DataFrame) -> DataFrame:
         exprs[c] = parse_export_date(c)
     for a in ATTRIBUTES:
         exprs[a] = fill_attribute(a)
-    return lines.select(*[exprs[c].alias(c) if c in exprs else F.col(c) for c in CLEAN_COLUMNS])
+    present = [c for c in CLEAN_COLUMNS if c in lines.columns]
+    return lines.select(*[exprs[c].alias(c) if c in exprs else F.col(c) for c in present])
 
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlens.functions.dates import month_start
@@ -57,15 +57,28 @@ def gap_fill(spine: DataFrame, totals: DataFrame, keys: Sequence[str], time_col:
             .select(*keys, time_col, F.coalesce(F.col(value_col), F.lit(0.0)).alias(value_col)))
 
 
+def dense_series(totals: DataFrame, keys: Sequence[str], time_col: str, periods: Column) -> DataFrame:
+    """Spread sparse per-period totals over every period of ``periods``.
+
+    Each series' totals are gathered into one map (at most one entry per
+    period of the range, so bounded by the range length) and the period
+    sequence is exploded against it. The lines are aggregated once and no
+    join is needed, so they are scanned once.
+    """
+    per_series = totals.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct(time_col, "value"))).alias("_totals"))
+    spread = per_series.select(*keys, "_totals", F.explode(periods).alias(time_col))
+    return spread.select(*keys, time_col, F.coalesce(F.try_element_at("_totals", F.col(time_col)),
+                                                     F.lit(0.0)).alias("value"))
+
+
 def monthly_series(counting: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """Gap-free monthly series for every key combination that has a line.
 
     ``counting`` holds counting lines with a ``month`` column. The result has
     one row per series and month of the range, value 0 where nothing is due.
     """
-    totals = monthly_totals(counting, keys)
-    series_keys = totals.select(*keys).distinct()
-    return gap_fill(calendar_spine(series_keys, keys, start, end), totals, keys)
+    return dense_series(monthly_totals(counting, keys), keys, "month", month_sequence(start, end))
 
 
 def daily_totals(counting: DataFrame, keys: Sequence[str], day_col: str = "due_date") -> DataFrame:
@@ -76,22 +89,18 @@ def daily_totals(counting: DataFrame, keys: Sequence[str], day_col: str = "due_d
 def daily_series(counting: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
     """Gap-free daily series (column ``day``) for every series with a line."""
     totals = daily_totals(counting, keys).withColumnRenamed("due_date", "day")
-    series_keys = totals.select(*keys).distinct()
-    spine = calendar_spine(series_keys, keys, start, end, unit="day")
-    return gap_fill(spine, totals, keys, time_col="day")
+    return dense_series(totals, keys, "day", day_sequence(start, end))
 
 
 def month_index(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Year-month text and 0-based position of each series month.
 
-    The position comes from the calendar, not from a window: the first month
-    of each series is found by one aggregate, so no sort of the series is
-    needed.
+    Series are dense, so the position is the number of months since the
+    series' first month.
     """
-    first = series.groupBy(*keys).agg(F.min("month").alias("_first"))
-    return (series.join(first, list(keys))
-            .select(*keys, "month", F.date_format("month", "yyyy-MM").alias("month_text"),
-                    F.months_between("month", "_first").cast("int").alias("t")))
+    first = F.min("month").over(Window.partitionBy(*keys))
+    return series.select(*keys, "month", F.date_format("month", "yyyy-MM").alias("month_text"),
+                         F.months_between("month", first).cast("int").alias("t"))
 
 
 def series_catalog(counting: DataFrame) -> DataFrame:
