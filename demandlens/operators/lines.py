@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from demandlens.functions.dates import month_start, parse_export_date
 from demandlens.functions.numbers import parse_amount, parse_whole
 from demandlens.functions.text import ATTRIBUTES, MISSING_ATTRIBUTE, MISSING_MODEL, fill_attribute
+from demandlens.operators.sizing import broadcast_if_small
 
 LINE_KEY = ["order_no", "line_no"]
 DATE_COLUMNS = ["due_date", "due_reply_date", "our_reply_date", "order_date", "ship_date"]
@@ -116,10 +117,11 @@ def attribute_mismatches(clean: DataFrame, products: DataFrame) -> DataFrame:
     """One row per line and attribute whose cleaned text differs from the catalogue.
 
     The catalogue is joined on ``product_code``; lines without a known product
-    drop out in the inner join.
+    drop out in the inner join. The catalogue is broadcast after a size
+    check, so a product holding many lines does not skew a shuffle join.
     """
-    catalogue = products.select(
-        "product_code", *[fill_attribute(a).alias(f"cat_{a}") for a in ATTRIBUTES])
+    catalogue = broadcast_if_small(products.select(
+        "product_code", *[fill_attribute(a).alias(f"cat_{a}") for a in ATTRIBUTES]))
     joined = clean.select("order_no", "line_no", "product_code", *ATTRIBUTES) \
         .join(catalogue, "product_code")
     pairs = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).alias("line_value"),

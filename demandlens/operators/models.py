@@ -178,4 +178,8 @@ def fit_per_group(rows: DataFrame, keys: Sequence[str],
         out["pred"] = np.exp(pred) if transform == "exp" else pred
         return out
 
-    return rows.select(*cols).groupBy(*keys).applyInPandas(fit_one, schema)
+    # Fitting is CPU work per group on little data. A fixed hash partitioning
+    # keeps AQE from merging the small shuffle into one task, so groups train
+    # in parallel; the grouping below reuses it without another exchange.
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.select(*cols).repartition(parts, *keys).groupBy(*keys).applyInPandas(fit_one, schema)
