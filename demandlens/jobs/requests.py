@@ -152,3 +152,14 @@ def read_report(spark: SparkSession, root: str, name: str) -> DataFrame:
 def run_all_requests(spark: SparkSession, tables: str) -> DataFrame:
     """Entry point over all requests; a rerun resumes instead of repeating work."""
     return run_requests(spark, tables, work_folder(spark, "run_all_requests", tables))
+
+
+def request_forecast_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Holdout MAE, scale and MASE of each valid request's forecast model.
+
+    The holdout model sees ``value_log`` of the months it predicts, so these
+    scores show fit quality, not forecast accuracy.
+    """
+    valid = cut_lineage(valid_requests(spark, tables))
+    scored, _, ft = rp.forecast_parts(_shared_series(spark, tables, valid), valid)
+    return rp.forecast_scores(ft, scored).select("request_id", "mae", "scale", "mase")
