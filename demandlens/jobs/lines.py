@@ -100,8 +100,3 @@ def attribute_mismatch_lines(spark: SparkSession, tables: str) -> DataFrame:
     lines = cleaned(spark, tables, ["product_code", *ATTRIBUTES])
     return ops.attribute_mismatches(lines, read_table(spark, tables, "products"))
 
-
-__all__ = ["merge_exports", "upsert_order_lines", "clean_order_lines", "quarantine_order_lines",
-           "parse_currency", "parse_quantity", "coerce_dates", "fill_attributes", "derive_amounts",
-           "exclude_customer", "filter_date_range", "filter_attributes", "attribute_mismatch_lines",
-           ]

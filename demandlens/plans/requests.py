@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from demandlens.functions.dates import month_start, parse_entered_date
 from demandlens.functions.text import ATTRIBUTES, selection_text, whole_number_text
 from demandlens.operators.lines import EXCLUDED_CUSTOMER
-from demandlens.operators.series import calendar_spine, gap_fill
+from demandlens.operators.series import gap_fill
 from demandlens.operators.sizing import broadcast_if_small
 
 FEATURE_OPTION_NAMES = ["option1", "option2", "option3"]
@@ -129,6 +129,3 @@ def request_coverage(matched: DataFrame, valid: DataFrame, series: DataFrame) ->
             .select("request_id", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in cols],
                     F.coalesce("active_months", F.lit(0)).cast("bigint").alias("active_months")))
 
-
-__all__ = ["validate_requests", "series_label", "daily_line_groups", "match_requests", "request_series",
-           "request_coverage", "calendar_spine"]
