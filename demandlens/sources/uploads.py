@@ -119,17 +119,20 @@ def _field(name: str) -> Column:
     return F.try_element_at(F.col("fields"), F.try_element_at(F.col("columns"), F.lit(name)) + 1)
 
 
-def _value(name: str) -> Column:
-    return F.when(~trim_spaces(name).isin(*NULL_TOKENS), F.col(name))
-
-
 def typed_rows(classified: DataFrame) -> DataFrame:
     """Well-formed data rows as typed order lines, cleaned like exported lines."""
     good = classified.where(F.col("reason").isNull())
     # Raw texts first, in their own projection, so that each field is looked
     # up once and the parsing expressions below stay small enough to compile.
     fields = good.select("upload_id", "row_no", *[_field(c).alias(c) for c in TYPED_COLUMNS[2:]])
-    raw = fields.select("upload_id", "row_no", *[_value(c).alias(c) for c in TYPED_COLUMNS[2:]])
+    return typed_from_text(fields, ["upload_id", "row_no"])
+
+
+def typed_from_text(fields: DataFrame, keep: list[str]) -> DataFrame:
+    """Typed order lines from one text column per field (missing ones are null)."""
+    present = {c: (F.col(c) if c in fields.columns else F.lit(None).cast("string")) for c in TYPED_COLUMNS[2:]}
+    raw = fields.select(*keep, *[F.when(~trim_spaces(v).isin(*NULL_TOKENS), v).alias(c)
+                                 for c, v in present.items()])
     exprs = {
         "customer_code": parse_whole("customer_code"),
         "quantity": parse_whole("quantity"),
@@ -140,7 +143,7 @@ def typed_rows(classified: DataFrame) -> DataFrame:
     }
     exprs.update({c: parse_export_date(c) for c in DATE_COLUMNS})
     exprs.update({a: fill_attribute(a) for a in ATTRIBUTES})
-    return raw.select("upload_id", "row_no", *[exprs[c].alias(c) for c in TYPED_COLUMNS[2:]])
+    return raw.select(*keep, *[exprs[c].alias(c) for c in TYPED_COLUMNS[2:]])
 
 
 def rejected_rows(classified: DataFrame) -> DataFrame:

@@ -63,3 +63,18 @@ def test_request_series_from_upload(spark):
     assert got == {0: [14, 0, 18, -2], 1: [8, 0, 7, -2], 2: [6, 0, 0, 0], 3: [0, 0, 0, 0]}
     months = [r["month"] for r in series.where("request_id = 0").orderBy("month").collect()]
     assert months[0] == date(2020, 1, 1) and months[-1] == date(2020, 4, 1)
+
+
+def test_csv_file_gives_expected_series(spark, tmp_path):
+    from demandlens.sources.csv_files import typed_orders_csv
+    path = tmp_path / "orders.csv"
+    path.write_bytes(("\r\n".join(HAND_WORKED) + "\r\n").encode("cp932"))
+    typed = typed_orders_csv(spark, str(path))
+    assert typed.count() == 9
+    assert typed.where("contact = '①髙'").count() == 1
+    valid = rq.validate_requests(request_frame(spark, [{}, {"model": "A", "capacity": 10.0}])).where("valid")
+    series = rq.request_series(rq.match_requests(rq.daily_line_groups(typed), valid), valid)
+    got = {}
+    for r in series.orderBy("request_id", "month").collect():
+        got.setdefault(r["request_id"], []).append(r["value"])
+    assert got == {0: [14, 0, 18, -2], 1: [8, 0, 7, -2]}
