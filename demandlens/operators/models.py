@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlens.operators.boosting import BoostedTrees
-from demandlens.session import cut_lineage
+from demandlens.session import cut_lineage, ship_package
 
 # Tree settings: squared loss, 100 trees, learning rate 0.07, at least 4 rows
 # per leaf, seed 1. MLlib's squared-error gradient carries a factor of 2, so
@@ -181,5 +181,6 @@ def fit_per_group(rows: DataFrame, keys: Sequence[str],
     # Fitting is CPU work per group on little data. A fixed hash partitioning
     # keeps AQE from merging the small shuffle into one task, so groups train
     # in parallel; the grouping below reuses it without another exchange.
+    ship_package(rows.sparkSession)
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.select(*cols).repartition(parts, *keys).groupBy(*keys).applyInPandas(fit_one, schema)

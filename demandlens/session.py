@@ -91,3 +91,28 @@ def cut_lineage(df):
     """Materialise a DataFrame in the checkpoint folder and drop its plan."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per context).
+
+    Grouped-map functions are pickled by reference, so executors must import
+    ``demandlens`` themselves. The package is zipped into a new local folder on
+    the driver and added with ``addPyFile``, which copies it to every executor
+    and puts it on the workers' path.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_demandlens_shipped", False):
+        return
+    import os
+    import zipfile
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="demandlens-py-"), "demandlens.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    sc._demandlens_shipped = True
