@@ -49,34 +49,47 @@ def enable_job_settings(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
-
-    Uses the context's checkpoint directory or ``spark.checkpoint.dir``. Only
-    a local-mode session without either gets a new temporary folder.
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    Work folders live here, so a job restarted in a new application finds
+    what an earlier run wrote. Without the setting, a checkpoint directory
+    set on the context is used (its parent, since Spark adds a folder per
+    application), and only a local-mode session without either gets a new
+    temporary folder. The context's checkpoint directory is set to the root
+    when it is unset.
     """
     sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None)
-    if not configured:
+    if configured:
+        root = configured
+    elif current:
+        root = current.rstrip("/").rsplit("/", 1)[0]
+    else:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        configured = tempfile.mkdtemp(prefix="demandlens-")
-    sc.setCheckpointDir(configured)
-    return (sc.getCheckpointDir() or configured).rstrip("/")
+        root = tempfile.mkdtemp(prefix="demandlens-")
+    if not current:
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The context's checkpoint directory (set from the shared root if unset)."""
+    shared_root(spark)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def work_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over one set of inputs.
 
-    The same job over the same input folders always gets the same place, so a
-    rerun finds what an earlier run wrote and can resume or replace it.
+    The same job over the same input folders always gets the same place below
+    the shared root, so a rerun, also in a new application, finds what an
+    earlier run wrote and can resume or replace it.
     """
     tag = hashlib.sha1("|".join(inputs).encode()).hexdigest()[:12] if inputs else "default"
-    return f"{checkpoint_root(spark)}/demandlens/{job}/{tag}"
+    return f"{shared_root(spark)}/demandlens/{job}/{tag}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
