@@ -39,6 +39,7 @@ def current(spark: SparkSession, tables: str, columns: Sequence[str] | None = No
 
 
 def cleaned(spark: SparkSession, tables: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Current lines with typed values, reading only ``columns`` (all when None)."""
     return clean_lines(current(spark, tables, columns))
 
 

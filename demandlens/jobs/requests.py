@@ -18,10 +18,12 @@ REPORT_COLUMNS = ["request_id", "valid", "reason", "start_date", "end_date", "mo
 
 
 def checked_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """Every request with its normalised fields and the first rule it fails."""
     return rq.validate_requests(read_table(spark, tables, "requests"))
 
 
 def valid_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """The requests that pass every rule."""
     return checked_requests(spark, tables).where("valid")
 
 
@@ -47,14 +49,17 @@ def validate_requests(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def series_label(spark: SparkSession, tables: str) -> DataFrame:
+    """A display label per valid request from the selection values it sets."""
     return rq.series_label(valid_requests(spark, tables))
 
 
 def request_demand_series(spark: SparkSession, tables: str) -> DataFrame:
+    """The gap-free monthly series of every valid request over its own range."""
     return _series(spark, tables, valid_requests(spark, tables))
 
 
 def request_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Per valid request: matched lines split by why they do or do not count."""
     valid = valid_requests(spark, tables)
     matched = cut_lineage(_matched(spark, tables, valid))
     return rq.request_coverage(matched, valid, rq.request_series(matched, valid))
@@ -71,6 +76,7 @@ def overview_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def difference_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per request month: lag-1 and lag-12 differences and the seasonal decomposition."""
     valid = valid_requests(spark, tables)
     out = rp.differences(_shared_series(spark, tables, valid))
     path = work_folder(spark, "difference_report", tables)
@@ -91,6 +97,7 @@ def forecast_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def insight_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Commentary input text and trend direction per valid request with a question."""
     valid = valid_requests(spark, tables)
     out = rp.insight(_series(spark, tables, valid), valid)
     path = work_folder(spark, "insight_report", tables)

@@ -15,6 +15,7 @@ def _uploads(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def normalize_headers(spark: SparkSession, tables: str) -> DataFrame:
+    """Every header field of every upload: raw and trimmed name and the column it maps to."""
     return up.header_fields(_uploads(spark, tables))
 
 
@@ -28,4 +29,5 @@ def ingest_upload_csv(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def upload_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    """Malformed data rows of every upload with the reason."""
     return up.parse_uploads(_uploads(spark, tables))[1]

@@ -57,6 +57,7 @@ def fourier_terms(t: Column | None = None, period: int = FOURIER_PERIOD,
 
 
 def fourier_features(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the Fourier terms of each month's position."""
     s = series if "t" in series.columns else with_position(series, keys)
     return s.withColumns(fourier_terms())
 
@@ -131,6 +132,7 @@ def retrend(pred_detrended: Column | str, line: Column | str) -> Column:
 
 
 def round_display(col: Column | str, digits: int = 2) -> Column:
+    """Round for display, halves to even on the scaled double."""
     return round_half_even(col, digits)
 
 

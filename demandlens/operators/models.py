@@ -32,6 +32,7 @@ GBT_PARAMS = dict(lossType="squared", maxIter=100, stepSize=0.035, maxDepth=5,
 
 
 def gbt(**overrides) -> GBTRegressor:
+    """An MLlib boosted-tree regressor with the forecasting settings."""
     params = dict(GBT_PARAMS)
     params.update(overrides)
     return GBTRegressor(featuresCol="features", labelCol="label", predictionCol="prediction", **params)

@@ -33,6 +33,7 @@ def monthly_profile(series: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def slope_direction(slope: Column) -> Column:
+    """'up', 'down' or 'flat' from the sign of a slope."""
     return F.when(slope > 0, "up").when(slope < 0, "down").otherwise("flat")
 
 

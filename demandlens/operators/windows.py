@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 
 def series_window(keys: Sequence[str]):
+    """Rows of one series in month order."""
     return Window.partitionBy(*keys).orderBy("month")
 
 
@@ -32,6 +33,7 @@ def with_position(series: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def frame_sum(keys: Sequence[str], lo: int, hi: int, col: str = "value") -> Column:
+    """Sum over the row frame ``t+lo .. t+hi`` of each series."""
     return F.sum(col).over(series_window(keys).rowsBetween(lo, hi))
 
 

@@ -24,6 +24,7 @@ MIN_FORECAST_MONTHS = 13
 
 
 def overview(series: DataFrame) -> DataFrame:
+    """Summary statistics of each request's series."""
     return stats.describe_series(series, R)
 
 
@@ -65,6 +66,7 @@ def forecast_parts(series: DataFrame, valid: DataFrame) -> tuple[DataFrame, Data
 
 
 def forecast_table(scored: DataFrame, future: DataFrame) -> DataFrame:
+    """Test rows with value and prediction, then forecast rows, all rounded to 2 places."""
     test = scored.select(*R, "month", round_half_even("value").alias("value"),
                          round_half_even("pred_2").alias("pred_2"), F.lit(None).cast("double").alias("forecast"))
     ahead = future.select(*R, "month", F.lit(None).cast("double").alias("value"),
@@ -73,11 +75,13 @@ def forecast_table(scored: DataFrame, future: DataFrame) -> DataFrame:
 
 
 def forecast_scores(ft: DataFrame, scored: DataFrame) -> DataFrame:
+    """Holdout MAE, scale and MASE per request."""
     s = ft.select(*R, "month", "split", "value").join(scored.select(*R, "month", "pred_2"), [*R, "month"], "left")
     return holdout_scores(s, R, "pred_2")
 
 
 def forecast_chart(ft: DataFrame, scored: DataFrame, future: DataFrame) -> DataFrame:
+    """Chart rows per request: train, test, test prediction and forecast."""
     s = ft.select(*R, "month", "split", "value").join(scored.select(*R, "month", "pred_2"), [*R, "month"], "left")
     return chart_rows(s, future, R, "pred_2")
 

@@ -53,6 +53,7 @@ TYPED_COLUMNS = ["upload_id", "row_no", "customer_code", *DATE_COLUMNS, *ATTRIBU
 
 
 def decode(col: Column | str) -> Column:
+    """CP932 bytes as text."""
     return F.decode(F.col(col) if isinstance(col, str) else col, CHARSET)
 
 
@@ -68,6 +69,7 @@ def split_fields(text: Column) -> Column:
 
 
 def decoded(uploads: DataFrame) -> DataFrame:
+    """Upload lines with their text decoded."""
     return uploads.select("upload_id", "row_no", decode("line").alias("text"))
 
 
@@ -147,6 +149,7 @@ def typed_from_text(fields: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def rejected_rows(classified: DataFrame) -> DataFrame:
+    """Rows set aside, with the reason."""
     return classified.where(F.col("reason").isNotNull()).select("upload_id", "row_no", "reason")
 
 

@@ -76,6 +76,7 @@ def merge_versions(old: DataFrame | None, new: DataFrame) -> tuple[DataFrame, Da
 
 
 def fold_totals(prev: DataFrame | None, deltas: DataFrame) -> DataFrame:
+    """Previous totals plus one batch's deltas; emptied series and periods drop."""
     change = deltas.groupBy("series", "period").agg(F.sum("dq").alias("dq"), F.sum("dn").alias("dn"))
     if prev is None:
         out = change.select("series", "period", F.col("dq").alias("value"), F.col("dn").alias("lines"))
