@@ -86,10 +86,13 @@ def work_folder(spark: SparkSession, job: str, *inputs: str) -> str:
 
     The same job over the same input folders always gets the same place below
     the shared root, so a rerun, also in a new application, finds what an
-    earlier run wrote and can resume or replace it.
+    earlier run wrote and can resume or replace it. The package version is
+    part of the path, so a release with changed logic starts fresh instead
+    of resuming state written by another version.
     """
+    from demandlens import __version__
     tag = hashlib.sha1("|".join(inputs).encode()).hexdigest()[:12] if inputs else "default"
-    return f"{shared_root(spark)}/demandlens/{job}/{tag}"
+    return f"{shared_root(spark)}/demandlens/v{__version__}/{job}/{tag}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -1,6 +1,7 @@
 """Export merging and cleaning of order-line text."""
 
 from datetime import date, datetime
+from uuid import uuid4
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,9 @@ from demandlens.jobs.lines import merge_exports
 from demandlens.operators.lines import current_lines, exclude_customer
 from demandlens.session import work_folder
 
+# Each test run merges into tables of its own.
+RUN = uuid4().hex
+
 SCHEMA = "order_no string, line_no int, exported_at timestamp, customer_code bigint, quantity string"
 
 
@@ -29,8 +33,8 @@ def test_latest_version_wins(spark):
 
 def test_merge_any_split_and_rerun(spark):
     df = exports(spark)
-    root_one = work_folder(spark, "test_merge_one", "a")
-    root_two = work_folder(spark, "test_merge_two", "b")
+    root_one = work_folder(spark, "test_merge_one", RUN)
+    root_two = work_folder(spark, "test_merge_two", RUN)
     one = merge_exports(spark, df, root_one)
     merge_exports(spark, df.where(F.col("exported_at") > datetime(2020, 1, 15)), root_two)
     two = merge_exports(spark, df.where(F.col("exported_at") < datetime(2020, 1, 15)), root_two)

@@ -1,5 +1,7 @@
 """Jobs that write: partitioned results round-trip, reruns resume."""
 
+from uuid import uuid4
+
 from pyspark.sql import functions as F
 
 from demandlens.jobs.requests import read_report, run_requests
@@ -12,7 +14,7 @@ def test_partitioned_write_round_trips_awkward_keys(spark):
     names = ["部品", "kmx", "KMX", "a b", "x/y", "A=B", "50%", "-"]
     rows = [(n, d, float(i)) for i, n in enumerate(names) for d in months(3)]
     df = spark.createDataFrame(rows, "model string, month date, value double")
-    path = work_folder(spark, "test_partitioned", "awkward")
+    path = work_folder(spark, "test_partitioned", uuid4().hex)
     write_partitioned(df, path, ["model"])
     back = write_partitioned(df, path, ["model"])
     assert sorted(back.collect()) == sorted(df.collect())
@@ -20,7 +22,7 @@ def test_partitioned_write_round_trips_awkward_keys(spark):
 
 def test_run_requests_resumes_without_repeating(spark, data_dir):
     tables = str(data_dir / "sf0.001")
-    root = work_folder(spark, "test_run_requests", tables)
+    root = work_folder(spark, "test_run_requests", tables, uuid4().hex)
     first = sorted(run_requests(spark, tables, root).collect())
     second = sorted(run_requests(spark, tables, root).collect())
     assert first == second

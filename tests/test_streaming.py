@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the arrival order, exactly once."""
 
 from datetime import datetime
+from uuid import uuid4
 
 from demandlens.jobs.streams import daily_demand_stream
 from demandlens.session import work_folder
@@ -8,17 +9,20 @@ from demandlens.sources import uploads as up
 from demandlens.streaming.uploads import run_upload_stream
 from tests.test_uploads import HAND_WORKED, upload_frame
 
+# Each test run streams into folders of its own.
+RUN = uuid4().hex
+
 ORDER_SCHEMA = ("order_no string, line_no int, exported_at timestamp, customer_code bigint, model string, "
                 "capacity string, quantity string, due_date string")
 
 
 def test_upload_header_after_data(spark):
     frame = upload_frame(spark, HAND_WORKED)
-    src = work_folder(spark, "test_upload_stream_src", "late-header")
+    src = work_folder(spark, "test_upload_stream_src", RUN)
     frame.where("row_no > 4").write.mode("overwrite").parquet(f"{src}/a")
     frame.where("row_no between 1 and 4").write.mode("overwrite").parquet(f"{src}/b")
     frame.where("row_no = 0").write.mode("overwrite").parquet(f"{src}/c")
-    root = work_folder(spark, "test_upload_stream", "late-header")
+    root = work_folder(spark, "test_upload_stream", RUN)
     got = run_upload_stream(spark, f"{src}/*", frame.schema, root)
     want = up.parse_uploads(frame)[0].select(*got.columns)
     assert got.count() == 9 and got.exceptAll(want).count() == 0
@@ -36,10 +40,10 @@ def test_demand_stream_revisions_and_copies(spark):
          ("SO1", 1, datetime(2020, 1, 15), 1, "A", "10", "\\1", "2020/1/15"),
          ("SO3", 1, datetime(2020, 3, 1), None, "A", "10", None, "2020/1/15")],
     ]
-    src = work_folder(spark, "test_demand_stream_src", "revisions")
+    src = work_folder(spark, "test_demand_stream_src", RUN)
     for i, rows in enumerate(batches):
         spark.createDataFrame(rows, ORDER_SCHEMA).write.mode("overwrite").parquet(f"{src}/{i}")
-    root = work_folder(spark, "test_demand_stream", "revisions")
+    root = work_folder(spark, "test_demand_stream", RUN)
     schema = spark.createDataFrame([], ORDER_SCHEMA).schema
     got = {(r["model"], str(r["due_date"])): r["value"]
            for r in daily_demand_stream(spark, f"{src}/*", schema, root).collect()}
