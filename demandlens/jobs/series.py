@@ -18,7 +18,7 @@ from demandlens.operators.lines import derive_amounts as derive, exclude_custome
 from demandlens.operators.lines import filter_date_range
 from demandlens.functions.dates import month_start
 from demandlens.operators.metrics import holdout_scores
-from demandlens.session import work_folder
+from demandlens.session import cut_lineage, work_folder
 from demandlens.sources.results import write_partitioned
 from demandlens.sources.tables import read_table
 
@@ -256,7 +256,7 @@ def approx_daily_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_anomalies(spark: SparkSession, tables: str) -> DataFrame:
     """Days outside the fences of approximate daily quartiles."""
-    return stats.approx_anomalies(gap_fill(spark, tables), K)
+    return stats.approx_anomalies(cut_lineage(gap_fill(spark, tables)), K)
 
 
 def series_catalog(spark: SparkSession, tables: str) -> DataFrame:

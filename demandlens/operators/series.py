@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from demandlens.functions.dates import month_start
 from demandlens.functions.text import ATTRIBUTES
+from demandlens.session import cut_lineage
 
 
 def _date(value: str | Column) -> Column:
@@ -125,9 +126,11 @@ def demand_by_customer_type(lines_in_range: DataFrame, customers: DataFrame, sta
     types = customers.select("customer_code", "customer_type")
     typed = per_customer.join(types, "customer_code", "left").withColumn(
         "customer_type", F.coalesce("customer_type", F.lit(unknown)))
-    totals = typed.groupBy("customer_type", "month").agg(
+    # Small (types x months) and read twice below, so stored once: the lines
+    # are scanned a single time.
+    totals = cut_lineage(typed.groupBy("customer_type", "month").agg(
         F.coalesce(F.sum("_q").cast("double"), F.lit(0.0)).alias("value"),
-        F.sum("_n").alias("lines"))
+        F.sum("_n").alias("lines")))
     spine = calendar_spine(totals.select("customer_type").distinct(), ["customer_type"], start, end)
     return (spine.join(totals, ["customer_type", "month"], "left")
             .select("customer_type", "month", F.coalesce("value", F.lit(0.0)).alias("value"),
