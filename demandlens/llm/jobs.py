@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandlens.llm.chat import chat_texts
+from demandlens.llm.decontamination import benchmark_overlap
 from demandlens.llm.packing import pack_documents
 from demandlens.llm.simhash import near_duplicates
 from demandlens.llm.suffixes import remove_repeats
+from demandlens.llm.topk import nearest, whole_numbers
+from demandlens.llm.warc import archive_folder, read_archives, write_archives
 from demandlens.sources.tables import read_table
 
+# A document is contaminated if at least one word in this many stands in benchmark passages.
+CONTAMINATED_PART = 20
+
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Place of every document in training sequences of 2048 tokens."""
@@ -28,3 +37,34 @@ def repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, tables: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return near_duplicates(read_table(spark, tables, "documents"))
+
+
+def benchmark_hits(spark: SparkSession, tables: str) -> DataFrame:
+    """Words of each document that stand in passages of benchmark items."""
+    found = benchmark_overlap(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), is_contaminated().alias("contaminated"))
+
+
+def is_contaminated() -> Column:
+    """Whether benchmark passages are a twentieth of a document's words or more."""
+    return (F.col("n_hit") > 0) & (CONTAMINATED_PART * F.col("n_hit") >= F.col("n_words"))
+
+
+def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Five best matches of every 50th vector among all the others."""
+    vectors = read_table(spark, tables, "embeddings").withColumn("embedding", whole_numbers(F.col("embedding")))
+    return nearest(vectors, F.col("vec_id") % 50 == 0)
+
+
+def training_chats(spark: SparkSession, tables: str) -> DataFrame:
+    """Every logged conversation that no longer one begins with, rendered."""
+    return chat_texts(read_table(spark, tables, "conversations"))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Archive all pages and report each record as read back."""
+    folder = archive_folder(spark)
+    date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    return read_archives(write_archives(read_table(spark, tables, "pages"), folder, date), folder)

@@ -84,12 +84,10 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def word_table(separators: bytes) -> np.ndarray:
-    """Byte map to lower case (A-Z only), with separators mapped to 0."""
+    """Byte map to lower case (A-Z only); what is a separator then becomes 0."""
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32
-    table[list(separators)] = 0
-    table[0] = 0
-    return table
+    return np.where(np.isin(table, [0, *separators]), 0, table).astype(np.uint8)
 
 
 def words(lowered: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
