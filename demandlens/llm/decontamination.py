@@ -23,15 +23,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlens.llm.keys import row_key
-from demandlens.llm.textscan import pieces, running_hash, shingle_hash, span_hash, word_table, words
+from demandlens.llm.textscan import SEPARATORS, pieces, running_hash, shingle_hash, span_hash, word_table, words
 from demandlens.session import cut_lineage, ship_package
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 3
 # Bits of the map that thins out documents' shingles (1 MB), whatever the benchmark's size.
 MAP_BITS = 23
-# Words are runs of digits, lower-case letters and characters beyond ASCII.
-SEPARATORS = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 
 WINDOWS = "item_id long, size int, window string, shingle long, place int"
 

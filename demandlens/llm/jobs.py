@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandlens.llm import licences, quality, toxicity
 from demandlens.llm.chat import chat_texts
 from demandlens.llm.decontamination import benchmark_overlap
 from demandlens.llm.packing import pack_documents
@@ -18,6 +19,8 @@ from demandlens.sources.tables import read_table
 
 # A document is contaminated if at least one word in this many stands in benchmark passages.
 CONTAMINATED_PART = 20
+GOOD_QUALITY = 0.3
+TOXIC = 0.5
 
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
@@ -68,3 +71,32 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     folder = archive_folder(spark)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     return read_archives(write_archives(read_table(spark, tables, "pages"), folder, date), folder)
+
+
+def is_held_out() -> Column:
+    """A fifth of all documents, never used for training."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Quality score of every document, learned from labelled ones."""
+    docs = read_table(spark, tables, "documents")
+    model = quality.train(docs, read_table(spark, tables, "labels").filter(~is_held_out()))
+    return quality.with_quality(docs.select("doc_id", "text"), model).select(
+        "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity score of every document, learned from labelled ones."""
+    docs = read_table(spark, tables, "documents")
+    model = toxicity.train(docs, read_table(spark, tables, "labels").filter(~is_held_out()))
+    return toxicity.toxicity(docs, model).select(
+        "doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def licence_findings(spark: SparkSession, tables: str) -> DataFrame:
+    """Licence families that each document's notices name."""
+    docs = read_table(spark, tables, "documents")
+    found = licences.licence_notices(docs, licences.train(docs))
+    return found.select("doc_id", F.size("notices").alias("n_notices"),
+                        F.array_sort(F.array_distinct("notices.family")).alias("families"), "notices")

@@ -274,21 +274,21 @@ def repeated_starts(docs: DataFrame, length: int = REPEAT_BYTES, id_col: str = "
 
 
 def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, whole_characters: bool = True,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", spans_col: str = "removed") -> DataFrame:
     """Remove every byte that a string of ``length`` bytes covers which also
     starts anywhere else in the corpus, in the same text or another.
 
     Repeats are judged on the input, so all their occurrences go, and they
     never cross texts. Returns every row with ``text_col`` holding what is left
-    and ``removed``, the maximal removed ranges ``[start, end)`` in bytes.
+    and ``spans_col``, the maximal removed ranges ``[start, end)`` in bytes.
     With ``whole_characters`` a character stays whole if one of its bytes
     stays; otherwise the text is returned as binary, cut at exact bytes.
 
     A null text counts as empty and comes back empty. Repeated rows are copies
     of each other, so both lose their repeated strings. Rows without an id are
-    told apart by their text. An input column named ``removed`` is replaced.
+    told apart by their text. An input column named ``spans_col`` is replaced.
     """
-    rows = docs.drop("removed") if text_col != "removed" else docs
+    rows = docs.drop(spans_col)
     covers = repeated_starts(docs, length, id_col, text_col).groupBy("key").agg(
         F.collect_list(F.struct("first", "last")).alias("covers"))
     others = [c for c in rows.columns if c != text_col]
@@ -297,4 +297,5 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, whole_characters
     kind = "string" if whole_characters else "binary"
     schema = f"row {joined.schema['row'].dataType.simpleString()}, kept {kind}, removed array<struct<start:int,end:int>>"
     cut = joined.mapInArrow(_cut(whole_characters, pa.string() if whole_characters else pa.binary()), schema)
-    return cut.select(*[F.col("kept").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in rows.columns], "removed")
+    return cut.select(*[F.col("kept").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in rows.columns],
+                      F.col("removed").alias(spans_col))

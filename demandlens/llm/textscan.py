@@ -20,6 +20,9 @@ _INVERSE = pow(BASE, -1, 1 << 64)
 _CODES = np.random.Generator(np.random.PCG64(20)).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 # Bytes worked on at once; a longer text is one piece alone.
 PIECE_BYTES = 1 << 21
+PIECE_ROWS = 2000
+# Words are runs of digits, lower-case letters and characters beyond ASCII.
+SEPARATORS = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])
 
 _powers: dict[int, np.ndarray] = {}
 
@@ -46,13 +49,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pieces(column: pa.Array, limit: int = PIECE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Runs of rows of about ``limit`` bytes: first row, end row, bytes, offsets from 0."""
+    """Runs of rows of about ``limit`` bytes, PIECE_ROWS at most: first row, end
+    row, bytes, offsets from 0."""
     if not len(column):
         return
     data, offsets = text_bytes(column)
     first = 0
     while first < len(column):
         end = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
+        end = min(end, first + PIECE_ROWS, len(column))
         yield first, end, data[offsets[first]:offsets[end]], offsets[first:end + 1] - offsets[first]
         first = end
 
