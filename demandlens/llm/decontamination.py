@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from demandlens.llm.keys import row_key
 from demandlens.llm.textscan import SEPARATORS, pieces, running_hash, shingle_hash, span_hash, word_table, words
-from demandlens.session import cut_lineage, ship_package
+from demandlens.llm.workers import prepare_workers
+from demandlens.session import cut_lineage
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 3
@@ -156,7 +157,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int =
     each get their row, repeated items count once. Other columns are ignored.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").alias("text"))
     windows = cut_lineage(items.mapInArrow(_windows(window_words, shingle_words), WINDOWS).distinct())
     sizes = sorted({min(shingle_words, row["size"]) for row in windows.select("size").distinct().collect()})

@@ -22,7 +22,7 @@ from demandlens.llm.decontamination import WordScan
 from demandlens.llm.licence_texts import NOTICES, OTHER
 from demandlens.llm.textscan import pieces
 from demandlens.llm.training import logistic_regression
-from demandlens.session import ship_package
+from demandlens.llm.workers import prepare_workers
 
 FEATURES = 1 << 16
 # Texts whose paragraphs stand for the unknown class, and paragraphs used of each.
@@ -152,7 +152,7 @@ def licence_notices(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id"
     Null, empty and notice-free texts have an empty array. Repeated rows are
     kept, a null id is carried, other columns are ignored.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return texts.mapInArrow(_find(docs.sparkSession.sparkContext.broadcast(model)),
                             "doc_id long, notices array<struct<family:string,start:int,end:int,probability:double>>")

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.llm.textscan import PIECE_BYTES, pieces
-from demandlens.session import cut_lineage, ship_package
+from demandlens.llm.workers import prepare_workers
+from demandlens.session import cut_lineage
 
 SEQUENCE_TOKENS = 2048
 # Free tokens up to which a sequence counts as nearly full.
@@ -166,7 +167,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, end_id: i
     ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
         definition = file.read()

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from demandlens.llm.textscan import mix, pieces, running_hash, span_hash, word_table, words
 from demandlens.llm.training import labelled_texts
-from demandlens.session import ship_package
+from demandlens.llm.workers import prepare_workers
 
 PATTERN = 4
 # Hashed patterns and, after them, one count for each distance at which a word comes again.
@@ -84,7 +84,7 @@ def unit(vectors: np.ndarray) -> np.ndarray:
 def train(docs: DataFrame, labels: DataFrame, label_col: str = "quality", most: int = TRAINING_TEXTS,
           id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
     """Latent axes and labelled vectors from at most ``most`` labelled texts."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = labelled_texts(docs, labels, label_col, most, id_col, text_col).mapInArrow(_styles, "label int, style binary").toPandas()
     styles = np.frombuffer(b"".join(rows["style"]), np.float32).reshape(len(rows), PATTERNS + DISTANCES)
     weight = (np.log((len(rows) + 1) / ((styles > 0).sum(0) + 1)) + 1).astype(np.float32)
@@ -123,7 +123,7 @@ def with_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", s
     are nearest to none. Repeated rows are scored alike. Without any labelled
     text every score is 0.5.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     rows = docs.drop(score_col).select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
     kind = rows.schema["row"].dataType.simpleString()
     return rows.mapInArrow(_score(docs.sparkSession.sparkContext.broadcast(model)), f"row {kind}, score double").select("row.*", F.col("score").alias(score_col))

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from demandlens.llm.components import connected_components
 from demandlens.llm.textscan import pieces
-from demandlens.session import cut_lineage, ship_package
+from demandlens.llm.workers import prepare_workers
+from demandlens.session import cut_lineage
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -174,7 +175,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     """
     if not 0 <= max_bits <= 2:
         raise ValueError("max_bits must be 0, 1 or 2")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     printed = cut_lineage(docs.select(F.col(id_col).cast("long").alias("row"), F.col(text_col).alias("text"))
                           .mapInArrow(_fingerprints(shingle_words), "row long, print long"))
     # A fingerprint is one node, named by its smallest id or, without any, by a number above all ids.

@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 
 from demandlens.llm.keys import row_key
 from demandlens.llm.textscan import mix, pieces, running_hash, span_hash, window_hash
-from demandlens.session import cut_lineage, ship_package
+from demandlens.llm.workers import prepare_workers
+from demandlens.session import cut_lineage
 
 REPEAT_BYTES = 200
 GRAM_BYTES = 32
@@ -256,7 +257,7 @@ def repeated_starts(docs: DataFrame, length: int = REPEAT_BYTES, id_col: str = "
     """Byte ranges (key, first, last) that strings of ``length`` bytes cover
     which also start elsewhere; ranges of one text may overlap."""
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     texts = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
     runs = texts.mapInArrow(_runs(length), RUNS)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -19,7 +19,7 @@ BASE = 0x9E3779B97F4A7C13
 _INVERSE = pow(BASE, -1, 1 << 64)
 _CODES = np.random.Generator(np.random.PCG64(20)).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 # Bytes worked on at once; a longer text is one piece alone.
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 20
 PIECE_ROWS = 2000
 # Words are runs of digits, lower-case letters and characters beyond ASCII.
 SEPARATORS = bytes([*range(0x00, 0x30), *range(0x3A, 0x61), *range(0x7B, 0x80)])

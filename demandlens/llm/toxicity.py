@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from demandlens.llm.textscan import SEPARATORS, mix, pieces, word_table
 from demandlens.llm.training import labelled_texts, logistic_regression, sigmoid
-from demandlens.session import cut_lineage, ship_package
+from demandlens.llm.workers import prepare_workers
+from demandlens.session import cut_lineage
 
 GRAM_SIZES = (5, 6)
 # N-grams are hashed to this many features.
@@ -104,7 +105,7 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", most: in
           id_col: str = "doc_id", text_col: str = "text") -> tuple[np.ndarray, float]:
     """Weight of each feature and the bias, from at most ``most`` labelled texts.
     Without texts of both labels every weight is 0."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     broadcast = docs.sparkSession.sparkContext.broadcast
     sample = cut_lineage(labelled_texts(docs, labels, label_col, most, id_col, text_col))
     counts, texts = np.zeros((2, FEATURES)), np.zeros(2)
@@ -135,6 +136,6 @@ def toxicity(docs: DataFrame, model: tuple[np.ndarray, float], id_col: str = "do
     Repeated rows are scored alike, a null id is carried, other columns are
     ignored.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     return texts.mapInArrow(_score(docs.sparkSession.sparkContext.broadcast(model)), "doc_id long, score double")

@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.llm.textscan import pieces
-from demandlens.session import cut_lineage, shared_root, ship_package
+from demandlens.llm.workers import prepare_workers
+from demandlens.session import cut_lineage, shared_root
 
 # Inflated bytes after which a new archive is begun, as is usual for WARC files.
 ARCHIVE_BYTES = 1 << 30
@@ -195,7 +196,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, least_bytes: int =
     and its payload are alike. A page without an id refers to an equal one
     with an id; without any, it is a response. Other columns are ignored.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     streams = cut_lineage(with_first_copies(pages, least_bytes).mapInArrow(_write(folder, date), "archive string"))
     return cut_lineage(streams.mapInArrow(_normalise(folder), "archive string, records long"))
 
@@ -203,7 +204,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, least_bytes: int =
 def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     """One row per record: page_id, payload_bytes, payload_digest, record_type
     and refers_to."""
-    ship_package(archives.sparkSession)
+    prepare_workers(archives.sparkSession)
     return archives.mapInArrow(_read(folder), RECORD)
 
 
