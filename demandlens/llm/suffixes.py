@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +39,8 @@ REPEAT_BYTES = 200
 GRAM_BYTES = 32
 # Different runs of one anchor whose texts are compared in one task.
 RUNS_TOGETHER = 1000
+# Suffix heads that a task sorts at once.
+HEADS_AT_ONCE = 300_000
 
 RUNS = "anchor long, whole long, key long, start int, span int"
 MARKED = "key long, start int, span int, anchor long, covered boolean, compare boolean, asks boolean, spread boolean"
@@ -174,50 +177,61 @@ def _heads(length: int):
     return run
 
 
+def suffix_heads(rows: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, place in its run and hash of each suffix head that some rows stand
+    for: all starts of a run's text, or the one head a row names itself."""
+    single = rows["body"].is_null().to_numpy()
+    near, far = np.flatnonzero(~single), np.flatnonzero(single)
+    owners, steps, heads = [far], [np.zeros(len(far), np.int64)], [rows["head"].to_numpy()[far]]
+    for begin, _, data, offsets in pieces(rows["body"].take(pa.array(near)).combine_chunks()):
+        starts = np.diff(offsets) - length + 1
+        of = np.repeat(np.arange(len(starts)), starts)
+        step = np.arange(len(of)) - np.repeat(np.cumsum(starts) - starts, starts)
+        at = offsets[of] + step
+        owners.append(near[begin + of])
+        steps.append(step)
+        heads.append(span_hash(running_hash(data), at, at + length).view(np.int64))
+    return np.concatenate(owners), np.concatenate(steps), np.concatenate(heads)
+
+
 def _repeated_heads(length: int):
     """Sort the suffix heads of one bucket, compare neighbours, and return the
     first and last repeated start of each run that asks. The heads next to
     the bucket's borders are returned as well, for comparison across them."""
     names = [c.split()[0] for c in FOUND.split(", ")]
 
+    def found(key, first, last, border, bucket, head, asks) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (
+            key, first.astype(np.int32), last.astype(np.int32), np.full(len(key), border), bucket, head, asks)], names=names)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _whole(batches)
         if table is None:
             return
-        bucket, head, key, start = (table[c].to_numpy() for c in ("bucket", "head", "key", "start"))
-        asks = table["asks"].to_numpy(zero_copy_only=False)
-        single = table["body"].is_null().to_numpy(zero_copy_only=False)
-        near, far = np.flatnonzero(~single), np.flatnonzero(single)
-        heads, owners, steps = [head[far]], [far], [np.zeros(len(far), np.int64)]
-        done = 0
-        for _, _, data, offsets in pieces(table["body"].take(pa.array(near)).combine_chunks()):
-            spans = np.diff(offsets) - length + 1
-            of = np.repeat(np.arange(len(spans)), spans)
-            step = np.arange(len(of)) - np.repeat(np.cumsum(spans) - spans, spans)
-            at = offsets[of] + step
-            heads.append(span_hash(running_hash(data), at, at + length).view(np.int64))
-            owners.append(near[done + of])
-            steps.append(step)
-            done += len(spans)
-        head, owner, step = np.concatenate(heads), np.concatenate(owners), np.concatenate(steps)
-        group = bucket[owner]
-        order = multikey_order(group, head)
-        head, owner, step, group = head[order], owner[order], step[order], group[order]
-        same = (np.diff(head) == 0) & (np.diff(group) == 0)
-        repeated = np.r_[False, same] | np.r_[same, False]
-        hits = np.flatnonzero(repeated & asks[owner])
-        runs, at = np.unique(owner[hits], return_inverse=True)
-        first, last = np.full(len(runs), 1 << 30), np.full(len(runs), -1)
-        np.minimum.at(first, at, step[hits])
-        np.maximum.at(last, at, step[hits])
-        empty = np.zeros(len(runs), np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-            key[runs], (start[runs] + first).astype(np.int32), (start[runs] + last).astype(np.int32),
-            np.zeros(len(runs), bool), empty, empty, np.ones(len(runs), bool))], names=names)
-        ends = np.unique([0, len(head) - 1])
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-            key[owner[ends]], start[owner[ends]] + step[ends].astype(np.int32), start[owner[ends]] + step[ends].astype(np.int32),
-            np.ones(len(ends), bool), group[ends], head[ends], asks[owner[ends]])], names=names)
+        table = table.sort_by([("bucket", "ascending")])
+        bucket = table["bucket"].to_numpy()
+        # Anchors are compared one after another, about HEADS_AT_ONCE heads at a time.
+        heads_of = np.maximum(pc.fill_null(pc.binary_length(table["body"]), length).to_numpy() - length + 1, 1)
+        share = np.cumsum(heads_of) // HEADS_AT_ONCE
+        cuts = np.searchsorted(bucket, np.unique(bucket[np.flatnonzero(np.diff(share)) + 1]))
+        cuts = np.unique(np.r_[0, cuts, len(bucket)])
+        for begin, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            rows = table.slice(begin, end - begin)
+            owner, step, head = suffix_heads(rows, length)
+            group, key, start = (rows[c].to_numpy() for c in ("bucket", "key", "start"))
+            asks = rows["asks"].to_numpy()
+            order = multikey_order(group[owner], head)
+            owner, step, head = owner[order], step[order], head[order]
+            same = (np.diff(head) == 0) & (np.diff(group[owner]) == 0)
+            hits = np.flatnonzero((np.r_[False, same] | np.r_[same, False]) & asks[owner])
+            runs, at = np.unique(owner[hits], return_inverse=True)
+            first, last = np.full(len(runs), 1 << 30), np.full(len(runs), -1)
+            np.minimum.at(first, at, step[hits])
+            np.maximum.at(last, at, step[hits])
+            yield found(key[runs], start[runs] + first, start[runs] + last, False, group[runs], group[runs], asks[runs])
+            ends = np.unique([0] * (begin == 0) + [len(head) - 1] * (end == len(bucket))).astype(np.int64)
+            at, place = owner[ends], start[owner[ends]] + step[ends]
+            yield found(key[at], place, place, True, group[at], head[ends], asks[at])
     return run
 
 

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandlens.session import cut_lineage, ship_package
+from demandlens.llm.workers import prepare_workers
+from demandlens.session import cut_lineage
 
 TOP = 5
 SCALE = 256
@@ -131,7 +132,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = TOP, id_col: str = "v
     their length. Rows that share the query's id count as its own row; other
     repeated rows are listed each. Other columns are ignored.
     """
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     x = F.col(vector_col).cast("array<double>")
     usable = F.col(id_col).isNotNull() & x.isNotNull() & ~F.coalesce(
         F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf"))), F.lit(False))
