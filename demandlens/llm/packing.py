@@ -10,7 +10,9 @@ all or a round no longer saves a worthwhile share of them. Only numbers
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -20,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.llm.textscan import PIECE_BYTES, pieces
+from demandlens.llm.textscan import PIECE_BYTES, pieces, running_hash, span_hash, word_table, words
 from demandlens.llm.workers import prepare_workers
 from demandlens.session import cut_lineage
 
@@ -29,8 +31,14 @@ SEQUENCE_TOKENS = 2048
 SLACK_TOKENS = 8
 # Items that one task packs at once.
 ITEMS_PER_TASK = 500_000
-# Word ends that the tokenizer of a session keeps before it forgets them.
+# Words whose ids a task keeps before it begins to forget.
 KNOWN_WORDS = 400_000
+# Small letters that normalising leaves alone.
+PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+")
+LETTERS, PUNCTUATION = np.zeros(256, bool), np.zeros(256, bool)
+LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123)]] = True
+PUNCTUATION[33:127] = ~LETTERS[33:127]
+PUNCTUATION[39] = False
 
 PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long, used int"
 
@@ -66,29 +74,93 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray,
 class WordTokenizer:
     """Token ids of whole texts, word by word.
 
-    For tokenizers that drop white space and never merge across it: each
-    distinct word between blanks and line ends is encoded once and its ids are
-    reused. The number of remembered words is bounded.
+    For byte-level BPE tokenizers with word ends that lower-case texts, drop
+    white space and split letters from punctuation. Each distinct word between
+    blanks, line ends and punctuation is encoded once and its ids are reused
+    (words are told apart by a 64-bit hash, and a bounded number is remembered).
+    Plain words need no normalising, so many are encoded in one go and told
+    apart by their last tokens.
     """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        """Little-endian unsigned 32-bit ids of each text."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list({word for words in split for word in words if word not in self.known})
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known = {}
-            new = list({word for words in split for word in words})
-        for at in range(0, len(new), 20_000):
-            part = new[at:at + 20_000]
-            for word, encoded in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                self.known[word] = np.array(encoded.ids, "<u4").tobytes()
-        known = self.known
-        return [b"".join([known[word] for word in words]) for words in split]
+        parts = json.loads(definition)
+        mark, vocabulary = parts["model"]["end_of_word_suffix"], parts["model"]["vocab"]
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for word, i in vocabulary.items() if word.endswith(mark)]] = True
+        parts["normalizer"], parts["added_tokens"] = None, []
+        parts["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [
+            {"type": "WhitespaceSplit"},
+            {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
+        self.plain = Tokenizer.from_str(json.dumps(parts))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[int, int] = {}
+        self.starts, self.lengths, self.ids, self.size = [], [], [], 0
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+        """Ids of each text, for texts laid end to end in UTF-8."""
+        cased, data = data, word_table(b"")[data]
+        starts, ends, first = split_words(data, offsets)
+        hashes, at, word = np.unique(span_hash(running_hash(data), starts, ends), return_index=True, return_inverse=True)
+        if len(self.known) > KNOWN_WORDS:
+            self._forget()
+        new = np.array([h not in self.known for h in hashes.tolist()], bool)
+        self._learn(hashes[new].tolist(), data, starts[at[new]], ends[at[new]])
+        place = np.array([self.known[h] for h in hashes.tolist()], np.int64)[word]
+        self.starts, self.lengths, self.ids = ([np.concatenate(x)] if x else [np.zeros(0, np.int64)] for x in (self.starts, self.lengths, self.ids))
+        lengths = self.lengths[0][place]
+        total = np.r_[0, np.cumsum(lengths)]
+        flat = self.ids[0][np.repeat(self.starts[0][place] - total[:-1], lengths) + np.arange(total[-1])]
+        out = np.split(flat, total[first[1:-1]])
+        raw = cased.tobytes()
+        # Special tokens depend on case and may join words: a text that may hold one is encoded as it is.
+        for i in np.flatnonzero(np.diff(np.searchsorted(special_marks(data), offsets))).tolist():
+            text = raw[offsets[i]:offsets[i + 1]].decode()
+            out[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return out
+
+    def _learn(self, hashes: list[int], data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        raw = data.tobytes()
+        words = [raw[a:b].decode() for a, b in zip(starts.tolist(), ends.tolist())]
+        plain = [i for i, word in enumerate(words) if PLAIN_WORD.fullmatch(word)]
+        for part in (plain[at:at + 20_000] for at in range(0, len(plain), 20_000)):
+            some = [words[i] for i in part]
+            batch = self.plain.encode_batch_fast([" ".join(some[i:i + 10]) for i in range(0, len(some), 10)], add_special_tokens=False)
+            ids = np.concatenate([np.array(found.ids, "<u4") for found in batch])
+            self._keep([hashes[i] for i in part], ids, np.diff(np.r_[0, np.flatnonzero(self.ends[ids]) + 1]))
+        rest = sorted({*range(len(words))}.difference(plain))
+        found = [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch([words[i] for i in rest], add_special_tokens=False)]
+        if found:
+            self._keep([hashes[i] for i in rest], np.concatenate(found), np.array([len(x) for x in found]))
+
+    def _keep(self, hashes: list[int], ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.known.update(zip(hashes, range(len(self.known), len(self.known) + len(hashes))))
+        self.starts.append(self.size + np.cumsum(lengths) - lengths)
+        self.lengths.append(lengths)
+        self.ids.append(ids)
+        self.size += len(ids)
+
+
+def special_marks(data: np.ndarray) -> np.ndarray:
+    """Places of ``<|``, with which special tokens begin."""
+    return np.flatnonzero((data[:-1] == 60) & (data[1:] == 124)) if len(data) else np.zeros(0, np.int64)
+
+
+def split_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends and each text's first word, cut at blanks, line ends, and
+    where punctuation but an apostrophe follows an unaccented or Latin letter."""
+    starts, ends, _ = words(np.where((data == 32) | (data == 10), 0, data).astype(np.uint8) | (data == 0), offsets)
+    before, after = data[:-1], data[1:]
+    letter = LETTERS[before]
+    letter[1:] |= (data[:-2] == 0xC3) & (before[1:] >= 0x80) & (before[1:] != 0x97) & (before[1:] != 0xB7)
+    inner = np.flatnonzero(letter & PUNCTUATION[after]) + 1
+    inside = np.searchsorted(starts, inner, "right") - 1
+    inner = inner[(inside >= 0) & (inner > starts[inside]) & (inner < ends[inside])] if len(starts) else inner[:0]
+    starts, ends = np.sort(np.r_[starts, inner]), np.sort(np.r_[ends, inner])
+    return starts, ends, np.searchsorted(starts, offsets)
 
 
 def cut(doc_id, ids: bytes, capacity: int) -> list[tuple]:
@@ -108,6 +180,7 @@ def _placed(columns: list, bins: np.ndarray, offsets: np.ndarray, used: np.ndarr
 
 def _tokenize_and_pack(definition: str, end_id: int, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task for each core
         tokenizer, end = WordTokenizer(definition), np.array([end_id], "<u4").tobytes()
         rows: list[tuple] = []
         first_bin = 0
@@ -123,10 +196,9 @@ def _tokenize_and_pack(definition: str, end_id: int, capacity: int):
 
         for batch in batches:
             doc_ids, texts = batch.column(0), batch.column(1)
-            for first, last, _, _ in pieces(texts, 2 * PIECE_BYTES):
-                part = [t or "" for t in texts[first:last].to_pylist()]
-                for doc_id, ids in zip(doc_ids[first:last].to_pylist(), tokenizer.ids(part)):
-                    rows += cut(doc_id, ids + end, capacity)
+            for first, last, data, offsets in pieces(texts, 4 * PIECE_BYTES):
+                for doc_id, ids in zip(doc_ids[first:last].to_pylist(), tokenizer.encode(data, offsets)):
+                    rows += cut(doc_id, ids.astype("<u4").tobytes() + end, capacity)
                 if len(rows) >= ITEMS_PER_TASK:
                     yield pack()
         if rows:
