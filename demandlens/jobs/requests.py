@@ -88,12 +88,12 @@ def forecast_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per-request holdout prediction and forecast; scores and chart rows are written too."""
     valid = cut_lineage(valid_requests(spark, tables))
     scored, future, ft = rp.forecast_parts(_shared_series(spark, tables, valid), valid)
+    scored, future = cut_lineage(scored), cut_lineage(future)
     root = work_folder(spark, "forecast_report", tables)
+    rp.forecast_scores(ft, scored).write.mode("overwrite").parquet(f"{root}/scores")
+    rp.forecast_chart(ft, scored, future).write.mode("overwrite").parquet(f"{root}/chart")
     rp.forecast_table(scored, future).write.mode("overwrite").parquet(f"{root}/forecast")
-    table = spark.read.parquet(f"{root}/forecast")
-    rp.forecast_scores(ft, table.where(F.col("pred_2").isNotNull() | F.col("value").isNotNull())) \
-        .write.mode("overwrite").parquet(f"{root}/scores")
-    return table
+    return spark.read.parquet(f"{root}/forecast")
 
 
 def insight_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -131,6 +131,7 @@ def run_requests(spark: SparkSession, tables: str, root: str) -> DataFrame:
         pending = cut_lineage(pending)
         series = _shared_series(spark, tables, pending)
         scored, future, ft = rp.forecast_parts(series, pending)
+        scored, future = cut_lineage(scored), cut_lineage(future)
         outputs = {
             "overview": rp.overview(series),
             "histogram": rp.request_histograms(series, pending),

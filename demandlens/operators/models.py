@@ -78,10 +78,9 @@ def predict_rows(assembler, model, rows: DataFrame, features: Sequence[str],
     training, so it is read as 0, as tree learners do for values without a
     learned missing direction.
     """
-    filled = rows.withColumns({c: F.coalesce(F.col(c), F.lit(0.0)) for c in features})
-    scored = model.transform(assembler.transform(filled)).withColumnRenamed("prediction", out)
-    return rows.join(scored.select(*[c for c in rows.columns if c not in features], out),
-                     [c for c in rows.columns if c not in features])
+    filled = rows.select(F.struct("*").alias("_row"), *[F.coalesce(c, F.lit(0.0)).alias(c) for c in features])
+    scored = model.transform(assembler.transform(filled))
+    return scored.select("_row.*", F.col("prediction").alias(out))
 
 
 def recursive_forecast(model, seeds: DataFrame, keys: Sequence[str], horizon: int,

@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # CP932 uploads are decoded with the JVM's windows-31j charset.
     "spark.sql.legacy.javaCharsets": "true",
+    # A line cut inside a character keeps its other text.
+    "spark.sql.legacy.codingErrorAction": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -46,6 +48,7 @@ def build_session(master: str | None = None, app_name: str = "demandlens",
 def enable_job_settings(spark: SparkSession) -> None:
     """Apply the runtime SQL settings the jobs need on an existing session."""
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+    spark.conf.set("spark.sql.legacy.codingErrorAction", "true")
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 

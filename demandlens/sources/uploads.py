@@ -18,9 +18,11 @@ from demandlens.operators.lines import DATE_COLUMNS
 from demandlens.operators.sizing import broadcast_if_small
 
 CHARSET = "windows-31j"
-# One CSV field: double-quoted with "" for a literal quote, or unquoted.
-FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
-WELL_FORMED = rf"^{FIELD}(?:,{FIELD})*$"
+# One CSV field: double-quoted with "" for a literal quote, or unquoted, where a
+# quote inside is an ordinary character. Possessive, so fields of any length match
+# without recursion.
+FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
+WELL_FORMED = rf"^{FIELD}(?:,{FIELD})*+$"
 # Each field with the comma before it; a comma is put in front of the line so
 # that every field, the first one too, has one and no match is empty.
 COMMA_FIELD = rf",({FIELD})"
@@ -111,7 +113,7 @@ def classify_rows(data: DataFrame, headers: DataFrame) -> DataFrame:
     """
     side = broadcast_if_small(headers)
     rows = data.join(side, "upload_id", "left").withColumn("fields", split_fields(F.col("text")))
-    reason = (F.when(F.trim(F.col("text")) == "", "blank")
+    reason = (F.when(trim_spaces("text") == "", "blank")
               .when(~F.col("text").rlike(WELL_FORMED), "unterminated_quote")
               .when(F.col("width").isNull() | (F.size("fields") != F.col("width")), "field_count"))
     return rows.withColumn("reason", reason)
