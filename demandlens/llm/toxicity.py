@@ -109,7 +109,7 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", most: in
     broadcast = docs.sparkSession.sparkContext.broadcast
     sample = cut_lineage(labelled_texts(docs, labels, label_col, most, id_col, text_col))
     counts, texts = np.zeros((2, FEATURES)), np.zeros(2)
-    for row in sample.mapInArrow(_count, "label long, texts long, counts binary").toLocalIterator():
+    for row in sample.mapInArrow(_count, "label long, texts long, counts binary").collect():
         counts[row.label] += np.frombuffer(row.counts, np.uint16)
         texts[row.label] += row.texts
     weights = np.zeros(FEATURES, np.float32)
