@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.llm.textscan import SEPARATORS, mix, pieces, word_table
-from demandlens.llm.training import labelled_texts, logistic_regression, sigmoid
+from demandlens.llm.training import SAMPLE_TASKS, labelled_texts, logistic_regression, sigmoid
 from demandlens.llm.workers import prepare_workers
 from demandlens.session import cut_lineage
 
@@ -109,7 +109,8 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", most: in
     broadcast = docs.sparkSession.sparkContext.broadcast
     sample = cut_lineage(labelled_texts(docs, labels, label_col, most, id_col, text_col))
     counts, texts = np.zeros((2, FEATURES)), np.zeros(2)
-    for row in sample.mapInArrow(_count, "label long, texts long, counts binary").collect():
+    # Each task returns counts of every feature, so the number of tasks bounds what the driver receives.
+    for row in sample.coalesce(SAMPLE_TASKS).mapInArrow(_count, "label long, texts long, counts binary").collect():
         counts[row.label] += np.frombuffer(row.counts, np.uint16)
         texts[row.label] += row.texts
     weights = np.zeros(FEATURES, np.float32)
