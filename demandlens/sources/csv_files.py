@@ -8,6 +8,10 @@ column names, and the values are cleaned exactly like uploaded files.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +35,20 @@ def read_orders_csv(spark: SparkSession, path: str, encoding: str = CHARSET) ->
 
     Every value is read as text; the double quote escapes itself, because the
     default escape character (the backslash) is the yen sign in these files.
+
+    Spark names the columns of all files in one read by a single header, so
+    files are read together only if their headers are equal. Files may order
+    their columns differently; a column that a file lacks is null there.
     """
     enable_job_settings(spark)
-    df = (spark.read.option("header", "true").option("encoding", encoding).option("escape", '"')
-          .option("inferSchema", "false").csv(path))
-    return normalize_header_names(df).withColumn("source_file", F.input_file_name())
+    reader = (spark.read.option("header", "true").option("encoding", encoding).option("escape", '"')
+              .option("inferSchema", "false"))
+    alike = defaultdict(list)
+    for file in map(unquote, reader.csv(path).inputFiles()):
+        alike[tuple(reader.csv(file).columns)].append(file)
+    parts = [normalize_header_names(reader.csv(files)).withColumn("source_file", F.input_file_name())
+             for files in list(alike.values()) or [[path]]]
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
 
 
 def typed_orders_csv(spark: SparkSession, path: str, encoding: str = CHARSET) -> DataFrame:
