@@ -85,17 +85,22 @@ def _recursive(spark: SparkSession, split: DataFrame, value_col: str) -> DataFra
     return models.recursive_forecast(model, models.lag_seeds(split, K, 12, value_col), K, TEST_SIZE)
 
 
-def recursive_forecast(spark: SparkSession, tables: str) -> DataFrame:
-    """Pooled autoregressive forecast of the test months from twelve lags."""
-    split = cut_lineage(feat.temporal_split(model_series(spark, tables), K, TEST_SIZE))
+def recursive_forecast(spark: SparkSession, tables: str, series: DataFrame | None = None) -> DataFrame:
+    """Pooled autoregressive forecast of the test months from twelve lags.
+
+    ``series`` is the monthly series per model, if the caller has it already.
+    """
+    series = model_series(spark, tables) if series is None else series
+    split = cut_lineage(feat.temporal_split(series, K, TEST_SIZE))
     preds = _recursive(spark, split, "value")
     return preds.join(split.select(*K, "month", "value"), [*K, "month"], "left") \
         .select(*K, "month", "step", "value", "pred")
 
 
-def detrended_recursive_forecast(spark: SparkSession, tables: str) -> DataFrame:
+def detrended_recursive_forecast(spark: SparkSession, tables: str, series: DataFrame | None = None) -> DataFrame:
     """The recursion on the series divided by its training line, multiplied back."""
-    d = cut_lineage(feat.detrend(model_series(spark, tables), K, TEST_SIZE))
+    series = model_series(spark, tables) if series is None else series
+    d = cut_lineage(feat.detrend(series, K, TEST_SIZE))
     preds = _recursive(spark, d, "detrended")
     gaps = d.where(F.col("split") == "train").groupBy(*K).agg(
         F.count(F.when(F.col("detrended").isNull(), 1)).alias("_gaps"))
@@ -113,9 +118,10 @@ def fit_per_series(spark: SparkSession, tables: str) -> DataFrame:
 
 def recursive_forecast_scores(spark: SparkSession, tables: str) -> DataFrame:
     """MAE and MASE of both recursive forecasts per model."""
-    split = feat.temporal_split(model_series(spark, tables), K, TEST_SIZE)
-    runs = {"recursive": recursive_forecast(spark, tables),
-            "detrended_recursive": detrended_recursive_forecast(spark, tables)}
+    series = model_series(spark, tables)
+    split = feat.temporal_split(series, K, TEST_SIZE)
+    runs = {"recursive": recursive_forecast(spark, tables, series),
+            "detrended_recursive": detrended_recursive_forecast(spark, tables, series)}
     parts = []
     for method, preds in runs.items():
         scored = split.join(preds.select(*K, "month", "pred"), [*K, "month"], "left")
