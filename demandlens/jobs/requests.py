@@ -3,6 +3,8 @@ four reports, plus the entry point that runs them all and can resume."""
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from demandlens.jobs.base import cleaned
 from demandlens.plans import reports as rp
 from demandlens.plans import requests as rq
 from demandlens.session import cut_lineage, path_exists, work_folder
-from demandlens.sources.tables import read_table
+from demandlens.sources.tables import read_table, table_state
 
 REPORT_COLUMNS = ["request_id", "valid", "reason", "start_date", "end_date", "model", "capacity", "poles",
                   "contact", "connection", "voltage", "test_size", "feature_option", "bins"]
@@ -84,11 +86,16 @@ def difference_report(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _forecasts(series: DataFrame, valid: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The forecast parts with every model fitted once and its rows stored."""
+    scored, future, ft = rp.forecast_parts(series, valid)
+    return cut_lineage(scored), cut_lineage(future), ft
+
+
 def forecast_report(spark: SparkSession, tables: str) -> DataFrame:
     """Per-request holdout prediction and forecast; scores and chart rows are written too."""
     valid = cut_lineage(valid_requests(spark, tables))
-    scored, future, ft = rp.forecast_parts(_shared_series(spark, tables, valid), valid)
-    scored, future = cut_lineage(scored), cut_lineage(future)
+    scored, future, ft = _forecasts(_shared_series(spark, tables, valid), valid)
     root = work_folder(spark, "forecast_report", tables)
     rp.forecast_scores(ft, scored).write.mode("overwrite").parquet(f"{root}/scores")
     rp.forecast_chart(ft, scored, future).write.mode("overwrite").parquet(f"{root}/chart")
@@ -105,61 +112,60 @@ def insight_report(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-REPORTS = ["overview", "histogram", "differences", "forecast", "forecast_scores", "chart", "commentary"]
-DONE_SCHEMA = "request_id bigint, batch int"
-
-
-def _done(spark: SparkSession, root: str) -> DataFrame | None:
-    path = f"{root}/_done"
-    return spark.read.schema(DONE_SCHEMA).parquet(path) if path_exists(spark, path) else None
+REPORTS = ["rejected", "overview", "histogram", "differences", "forecast", "forecast_scores", "chart", "commentary"]
 
 
 def run_requests(spark: SparkSession, tables: str, root: str) -> DataFrame:
-    """Validate all requests and run every report for valid ones not yet done.
+    """Validate all requests and run every report for the valid ones.
 
-    Each run writes its reports into a new batch folder and only then records
-    the batch's requests in ``_done``. A rerun skips recorded requests; a
-    batch that stopped before being recorded is redone and its folder
-    replaced, and readers only see recorded batches (see ``read_report``).
+    Each report covers all requests and has its own folder below ``root``. It
+    is finished once Spark has marked its folder as complete, so a rerun after
+    a stop leaves finished reports alone and writes only the others.
     """
     checked = checked_requests(spark, tables)
-    valid = checked.where("valid")
-    done = _done(spark, root)
-    pending = valid if done is None else valid.join(done.select("request_id"), "request_id", "left_anti")
-    if pending.limit(1).count() > 0:
-        batch = 0 if done is None else (done.agg(F.max("batch")).first()[0] or 0) + 1
-        pending = cut_lineage(pending)
-        series = _shared_series(spark, tables, pending)
-        scored, future, ft = rp.forecast_parts(series, pending)
-        scored, future = cut_lineage(scored), cut_lineage(future)
-        outputs = {
-            "overview": rp.overview(series),
-            "histogram": rp.request_histograms(series, pending),
-            "differences": rp.differences(series),
-            "forecast": rp.forecast_table(scored, future),
-            "forecast_scores": rp.forecast_scores(ft, scored),
-            "chart": rp.forecast_chart(ft, scored, future),
-            "commentary": rp.insight(series, pending),
-        }
-        for name, df in outputs.items():
-            df.write.mode("overwrite").parquet(f"{root}/{name}/batch={batch}")
-        pending.select("request_id", F.lit(batch).alias("batch")).write.mode("append").parquet(f"{root}/_done")
+    missing = [name for name in REPORTS if not path_exists(spark, f"{root}/{name}/_SUCCESS")]
+    if missing:
+        valid = cut_lineage(checked.where("valid"))
+        series = _shared_series(spark, tables, valid)
+        forecasts = cache(lambda: _forecasts(series, valid))
+
+        def report(name: str) -> DataFrame:
+            match name:
+                case "rejected":
+                    return checked.where(~F.col("valid")).select("request_id", "reason")
+                case "overview":
+                    return rp.overview(series)
+                case "histogram":
+                    return rp.request_histograms(series, valid)
+                case "differences":
+                    return rp.differences(series)
+                case "commentary":
+                    return rp.insight(series, valid)
+            scored, future, ft = forecasts()
+            match name:
+                case "forecast":
+                    return rp.forecast_table(scored, future)
+                case "forecast_scores":
+                    return rp.forecast_scores(ft, scored)
+                case "chart":
+                    return rp.forecast_chart(ft, scored, future)
+
+        for name in missing:
+            report(name).write.mode("overwrite").parquet(f"{root}/{name}")
     months = (F.year("end_date") - F.year("start_date")) * 12 + F.month("end_date") - F.month("start_date") + 1
     return checked.select(
         "request_id", F.when(F.col("valid"), "done").otherwise("rejected").alias("status"), "reason",
         F.when(F.col("valid"), months).cast("bigint").alias("n_months"))
 
 
-def read_report(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Rows of one report from recorded batches only."""
-    done = _done(spark, root)
-    batches = [] if done is None else [r[0] for r in done.select("batch").distinct().collect()]
-    return spark.read.parquet(f"{root}/{name}").where(F.col("batch").isin(batches)).drop("batch")
-
-
 def run_all_requests(spark: SparkSession, tables: str) -> DataFrame:
-    """Entry point over all requests; a rerun resumes instead of repeating work."""
-    return run_requests(spark, tables, work_folder(spark, "run_all_requests", tables))
+    """Entry point over all requests; a rerun resumes instead of repeating work.
+
+    New order lines or requests change the state of their tables, and with it
+    the folder, so they get fresh reports.
+    """
+    state = table_state(spark, tables, "requests", "order_lines")
+    return run_requests(spark, tables, work_folder(spark, "run_all_requests", tables, state))
 
 
 def request_forecast_scores(spark: SparkSession, tables: str) -> DataFrame:
