@@ -15,7 +15,11 @@ hundreds of times the corpus, so suffixes are sampled by content first:
    compared. Their texts travel grouped by anchor. An anchor with very many
    different runs, or one that a splitter may have cut, sends its suffix heads
    one by one instead, range-partitioned on, so that no task gets them all;
-   heads at the borders of such buckets are compared across them.
+   heads at the borders of such buckets are compared across them. Of these,
+   only heads that may be the first or last repeated one of their run answer:
+   if an equal head elsewhere has the same byte before it, the start before is
+   repeated as well, and likewise after it. All windows of a run share its
+   anchor, so the first and last repeated one cover what lies between.
 
 Strings are compared as 64-bit hashes within one anchor's 64-bit hash.
 """
@@ -44,7 +48,7 @@ HEADS_AT_ONCE = 300_000
 
 RUNS = "anchor long, whole long, key long, start int, span int"
 MARKED = "key long, start int, span int, anchor long, covered boolean, compare boolean, asks boolean, spread boolean"
-HEADS = "bucket long, part long, head long, key long, start int, asks boolean, body binary"
+HEADS = "bucket long, part long, head long, key long, start int, asks boolean, beside int, body binary"
 FOUND = "key long, first int, last int, border boolean, bucket long, head long, asks boolean"
 
 
@@ -142,6 +146,24 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         "spread": (border | (classes > RUNS_TOGETHER))[kept]}).combine_chunks().to_batches()
 
 
+def bytes_beside(data: np.ndarray, at: np.ndarray, length: int, opens: np.ndarray, closes: np.ndarray) -> np.ndarray:
+    """The bytes before and after each window, each plus one, in one number;
+    0 stands for the byte beyond the first or last window of a run."""
+    before = np.where(opens, 0, data[np.maximum(at - 1, 0)].astype(np.int32) + 1)
+    after = np.where(closes, 0, data[np.minimum(at + length, len(data) - 1)].astype(np.int32) + 1)
+    return (before << 9 | after).astype(np.int32)
+
+
+def inside_repeat(group: np.ndarray, beside: np.ndarray) -> np.ndarray:
+    """Which windows have equal ones (of the same ``group``) that go on alike
+    before them, and equal ones that go on alike after them."""
+    inside = np.ones(len(group), bool)
+    for side in (beside >> 9, beside & 511):
+        _, of, copies = np.unique(group << 9 | side, return_inverse=True, return_counts=True)
+        inside &= (copies[of] > 1) & (side > 0)
+    return inside
+
+
 def _heads(length: int):
     """The texts of runs to compare, or for spread runs each suffix head."""
     names = [c.split()[0] for c in HEADS.split(", ")]
@@ -159,7 +181,7 @@ def _heads(length: int):
                 bodies = [raw[a:b] for a, b in zip(first[near].tolist(), (first + span + length)[near].tolist())]
                 zeros = np.zeros(len(near), np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-                    anchor[near], zeros, zeros, keys[begin + text[near]], start[near], asks[near])]
+                    anchor[near], zeros, zeros, keys[begin + text[near]], start[near], asks[near], zeros.astype(np.int32))]
                     + [pa.array(bodies, pa.binary())], names=names)
                 far = np.flatnonzero(spread)
                 if not len(far):
@@ -172,7 +194,7 @@ def _heads(length: int):
                 key, begins = keys[begin + text[run_of]], (start[run_of] + step).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
                     bucket.view(np.int64), mix(key.view(np.uint64) + begins.astype(np.uint64)).view(np.int64),
-                    head.view(np.int64), key, begins, asks[run_of])]
+                    head.view(np.int64), key, begins, asks[run_of], bytes_beside(data, at, length, step == 0, step == span[run_of]))]
                     + [pa.nulls(len(at), pa.binary())], names=names)
     return run
 
@@ -223,7 +245,9 @@ def _repeated_heads(length: int):
             order = multikey_order(group[owner], head)
             owner, step, head = owner[order], step[order], head[order]
             same = (np.diff(head) == 0) & (np.diff(group[owner]) == 0)
-            hits = np.flatnonzero((np.r_[False, same] | np.r_[same, False]) & asks[owner])
+            hits = np.flatnonzero(np.r_[False, same] | np.r_[same, False])
+            inner = inside_repeat(np.r_[0, np.cumsum(~same)][hits], rows["beside"].to_numpy()[owner[hits]].astype(np.int64))
+            hits = hits[asks[owner[hits]] & ~inner]
             runs, at = np.unique(owner[hits], return_inverse=True)
             first, last = np.full(len(runs), 1 << 30), np.full(len(runs), -1)
             np.minimum.at(first, at, step[hits])
