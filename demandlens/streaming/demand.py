@@ -1,20 +1,21 @@
 """Demand tables maintained from a stream of order-line exports.
 
-Each micro-batch is merged into two snapshots kept under its batch id:
-
-* ``lines``: the latest version of every order line and what it contributes
-  (series key, period and quantity, or nothing when it does not count);
-* ``totals``: the summed contributions per series and period.
-
-A batch keeps, per line, its newest version; a version newer than the stored
-one replaces it, taking the old contribution back and adding the new one, so
-revisions move demand rather than adding it, copies and older versions change
-nothing, and late rows always count. All of it runs as DataFrame joins and
-aggregates inside ``foreachBatch``.
-
-A batch replayed after a failure is recomputed from the last snapshot
-committed before it and overwrites its own folders, so restarts never double
-count. The stream checkpoint records which files were consumed.
+Each micro-batch adds two small tables under its batch id:
+
+* ``lines``: the order lines it changed, each with what it contributes now
+  (series key, period and quantity, or nothing when it does not count) and what
+  it contributed before;
+* ``updates``: the resulting change per series and period.
+
+A line changes when the batch holds a newer version of it than any earlier
+batch, so revisions move demand rather than adding it, copies and older
+versions change nothing, and late rows always count. The demand table is the
+sum of all updates. What a batch writes grows with the batch, never with the
+lines seen so far, and all of it together stays below the size of the exports.
+
+A batch replayed after a failure looks only at the batches before it and
+overwrites its own folders, so restarts never double count. The stream
+checkpoint records which files were consumed.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from demandlens.functions.dates import month_start, parse_export_date
 from demandlens.functions.numbers import parse_whole
@@ -57,75 +59,50 @@ def latest_versions(rows: DataFrame) -> DataFrame:
     return latest.select(*LINE_KEY, *[F.col(f"_v.{c}").alias(c) for c in CONTRIBUTION])
 
 
-def merge_versions(old: DataFrame | None, new: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """New line snapshot and the contribution deltas of the changed lines."""
-    if old is None:
-        changed = new
-        deltas = new.where("counts").select("series", "period", F.col("qty").alias("dq"), F.lit(1).alias("dn"))
-        return new, deltas
-    o = old.select(*LINE_KEY, *[F.col(c).alias(f"_old_{c}") for c in CONTRIBUTION])
-    joined = new.join(o, LINE_KEY, "left")
-    changed = joined.where(F.col("_old_version").isNull() | (F.col("version") > F.col("_old_version")))
+def changed_lines(seen: DataFrame, new: DataFrame) -> DataFrame:
+    """Lines of ``new`` with a newer version than any in ``seen``, and what
+    they contributed before (``was``, null for a line not seen yet)."""
+    known = latest_versions(seen.join(new.select(*LINE_KEY), LINE_KEY, "left_semi"))
+    old = known.select(*LINE_KEY, F.struct(*CONTRIBUTION).alias("was"))
+    return new.join(old, LINE_KEY, "left").where("was.version IS NULL OR version > was.version")
+
+
+def demand_changes(changed: DataFrame) -> DataFrame:
+    """Change of quantity (dq) and of counting lines (dn) per series and period."""
     added = changed.where("counts").select("series", "period", F.col("qty").alias("dq"), F.lit(1).alias("dn"))
-    removed = changed.where(F.col("_old_counts")).select(
-        F.col("_old_series").alias("series"), F.col("_old_period").alias("period"),
-        (-F.col("_old_qty")).alias("dq"), F.lit(-1).alias("dn"))
-    kept = old.join(changed.select(*LINE_KEY), LINE_KEY, "left_anti")
-    snapshot = kept.unionByName(changed.select(*LINE_KEY, *CONTRIBUTION))
-    return snapshot, added.unionByName(removed)
-
-
-def fold_totals(prev: DataFrame | None, deltas: DataFrame) -> DataFrame:
-    """Previous totals plus one batch's deltas; emptied series and periods drop."""
-    change = deltas.groupBy("series", "period").agg(F.sum("dq").alias("dq"), F.sum("dn").alias("dn"))
-    if prev is None:
-        out = change.select("series", "period", F.col("dq").alias("value"), F.col("dn").alias("lines"))
-    else:
-        out = prev.join(change, ["series", "period"], "full").select(
-            "series", "period", (F.coalesce("value", F.lit(0.0)) + F.coalesce("dq", F.lit(0.0))).alias("value"),
-            (F.coalesce("lines", F.lit(0)) + F.coalesce("dn", F.lit(0))).alias("lines"))
-    return out.where(F.col("lines") != 0)
+    removed = changed.where("was.counts").select("was.series", "was.period", (-F.col("was.qty")).alias("dq"), F.lit(-1).alias("dn"))
+    return added.unionByName(removed).groupBy("series", "period").agg(F.sum("dq").alias("dq"), F.sum("dn").alias("dn"))
 
 
 class DemandSink:
-    """``foreachBatch`` sink keeping line and totals snapshots per batch id."""
+    """``foreachBatch`` sink that logs changed lines and demand per batch id."""
 
     def __init__(self, root: str, series_cols: Sequence[str], period: str, start: str, end: str):
         self.root = root.rstrip("/")
         self.series_cols, self.period, self.start, self.end = list(series_cols), period, start, end
-        self._done: list[int] | None = None
-
-    def committed(self, spark: SparkSession) -> list[int]:
-        """Committed batch ids; read from storage once, then kept up to date."""
-        if self._done is None:
-            path = f"{self.root}/commits"
-            self._done = [] if not path_exists(spark, path) else sorted(
-                r[0] for r in spark.read.schema("batch long").parquet(path).distinct().collect())
-        return self._done
-
-    def _commit(self, spark: SparkSession, batch_id: int) -> None:
-        spark.createDataFrame([(batch_id,)], "batch long").write.mode("overwrite").parquet(
-            f"{self.root}/commits/batch={batch_id}")
-        self._done = sorted(set(self.committed(spark)) | {batch_id})
-
-    def _read(self, spark: SparkSession, name: str, before: int | None = None) -> DataFrame | None:
-        done = [b for b in self.committed(spark) if before is None or b < before]
-        return spark.read.parquet(f"{self.root}/{name}/batch={done[-1]}") if done else None
 
     def totals(self, spark: SparkSession) -> DataFrame | None:
-        return self._read(spark, "totals")
+        """Demand and counting lines per series and period; emptied ones drop."""
+        path = f"{self.root}/updates"
+        if not path_exists(spark, path):
+            return None
+        updates = spark.read.schema("series string, period date, dq double, dn long").parquet(path)
+        return updates.groupBy("series", "period").agg(
+            F.sum("dq").alias("value"), F.sum("dn").alias("lines")).where("lines != 0")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new = latest_versions(contribution_rows(batch, self.series_cols, self.period, self.start, self.end))
-        snapshot, deltas = merge_versions(self._read(spark, "lines", batch_id), new)
-        snapshot.write.mode("overwrite").parquet(f"{self.root}/lines/batch={batch_id}")
-        deltas = deltas.groupBy("series", "period").agg(F.sum("dq").alias("dq"), F.sum("dn").alias("dn"))
-        deltas.write.mode("overwrite").parquet(f"{self.root}/updates/batch={batch_id}")
-        updates = spark.read.parquet(f"{self.root}/updates/batch={batch_id}")
-        fold_totals(self._read(spark, "totals", batch_id), updates).write.mode("overwrite").parquet(
-            f"{self.root}/totals/batch={batch_id}")
-        self._commit(spark, batch_id)
+        log, own = f"{self.root}/lines", f"{self.root}/lines/batch={batch_id}"
+        stored = StructType([*new.schema, StructField("was", StructType([new.schema[c] for c in CONTRIBUTION]))])
+        if path_exists(spark, log):
+            seen = spark.read.schema(StructType([*stored, StructField("batch", LongType())])).parquet(log)
+            seen = seen.where(F.col("batch") < batch_id)
+        else:
+            seen = spark.createDataFrame([], stored)
+        changed_lines(seen, new).write.mode("overwrite").parquet(own)
+        demand_changes(spark.read.schema(stored).parquet(own)).write.mode("overwrite").parquet(
+            f"{self.root}/updates/batch={batch_id}")
 
 
 def run_demand_stream(spark: SparkSession, source: str, schema, root: str, series_cols: Sequence[str],

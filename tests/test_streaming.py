@@ -6,6 +6,7 @@ from uuid import uuid4
 from demandlens.jobs.streams import daily_demand_stream
 from demandlens.session import work_folder
 from demandlens.sources import uploads as up
+from demandlens.streaming.demand import DemandSink
 from demandlens.streaming.uploads import run_upload_stream
 from tests.test_uploads import HAND_WORKED, upload_frame
 
@@ -48,3 +49,30 @@ def test_demand_stream_revisions_and_copies(spark):
     got = {(r["model"], str(r["due_date"])): r["value"]
            for r in daily_demand_stream(spark, f"{src}/*", schema, root).collect()}
     assert got == {("B", "2020-01-16"): 7.0, ("A", "2020-01-15"): 0.0}
+
+
+def test_demand_stream_goes_on_with_new_exports(spark):
+    # Made-up exports: the second one revises one line of the first and repeats the other.
+    first = [("SO1", 1, datetime(2020, 1, 1), 1, "A", "10", "5", "2020/1/15"),
+             ("SO2", 1, datetime(2020, 1, 1), 1, "A", "10", "2", "2020/1/15")]
+    second = [("SO1", 1, datetime(2020, 2, 1), 1, "A", "10", "9", "2020/1/16"), first[1]]
+    src, root = work_folder(spark, "test_new_exports_src", RUN), work_folder(spark, "test_new_exports", RUN)
+    schema = spark.createDataFrame([], ORDER_SCHEMA).schema
+
+    def demand():
+        return {str(r["due_date"]): r["value"] for r in daily_demand_stream(spark, f"{src}/*", schema, root).collect()}
+
+    spark.createDataFrame(first, ORDER_SCHEMA).coalesce(1).write.parquet(f"{src}/1")
+    assert demand() == demand() == {"2020-01-15": 7.0}
+    spark.createDataFrame(second, ORDER_SCHEMA).coalesce(1).write.parquet(f"{src}/2")
+    assert demand() == {"2020-01-15": 2.0, "2020-01-16": 9.0}
+    log = spark.read.parquet(f"{root}/table/lines")
+    assert {r["batch"]: r["count"] for r in log.groupBy("batch").count().collect()} == {0: 2, 1: 1}
+
+
+def test_replayed_batch_counts_once(spark):
+    rows = spark.createDataFrame([("SO1", 1, datetime(2020, 1, 1), 1, "A", "10", "5", "2020/1/15")], ORDER_SCHEMA)
+    sink = DemandSink(work_folder(spark, "test_replay", RUN), ["model"], "day", "2015-01-01", "2025-12-31")
+    for batch_id in (0, 0, 1, 1):
+        sink(rows, batch_id)
+    assert [(r["value"], r["lines"]) for r in sink.totals(spark).collect()] == [(5.0, 1)]
