@@ -115,8 +115,16 @@ def _search(k: int):
 
 
 def whole_numbers(vector: Column, scale: int = SCALE) -> Column:
-    """Each component times ``scale``, rounded down, as a double."""
-    return F.transform(vector.cast("array<double>"), lambda x: F.floor(x * F.lit(float(scale))).cast("double"))
+    """Each component times ``scale``, rounded down, as a double.
+
+    NaN and infinite components become null: rounded down they would be
+    numbers like any other.
+    """
+    def rounded(x: Column) -> Column:
+        scaled = x * F.lit(float(scale))
+        return F.when(~F.isnan(scaled) & (F.abs(scaled) < float("inf")), F.floor(scaled).cast("double"))
+
+    return F.transform(vector.cast("array<double>"), rounded)
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = TOP, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:

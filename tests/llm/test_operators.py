@@ -14,7 +14,7 @@ from demandlens.llm.decontamination import benchmark_overlap
 from demandlens.llm.packing import best_fit, pack_documents
 from demandlens.llm.simhash import near_duplicates
 from demandlens.llm.suffixes import remove_repeats
-from demandlens.llm.topk import nearest
+from demandlens.llm.topk import nearest, whole_numbers
 from demandlens.llm.warc import archive_folder, read_archives, write_archives
 from tests.llm import plain
 
@@ -117,6 +117,13 @@ def test_nearest_vectors_are_exact(spark):
     assert sorted(map(tuple, got.collect())) == want
 
 
+def test_vectors_that_are_not_finite_take_no_part(spark):
+    data = [(0, [1.0, 0.5]), (1, [0.5, 0.5]), (2, [0.25, -1.0]), (3, [float("inf"), 1.0]), (4, [float("nan"), 9.0]), (5, [1.0, float("-inf")])]
+    vectors = spark.createDataFrame(data, "vec_id long, embedding array<float>").withColumn("embedding", whole_numbers(F.col("embedding")))
+    got = nearest(vectors, F.col("vec_id").isin(0, 3, 4), 5).orderBy("rank").collect()
+    assert [tuple(r) for r in got] == [(0, 1, 1, 256 * 128 + 128 * 128), (0, 2, 2, 256 * 64 - 128 * 256)]
+
+
 def test_chats_keep_the_longest_snapshot(spark):
     # Made-up chat turns.
     said = [("user", "hi"), ("assistant", "hello"), ("user", None), ("assistant", "well")]
