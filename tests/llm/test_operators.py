@@ -135,6 +135,18 @@ def test_chats_keep_the_longest_snapshot(spark):
     assert "".join(r.text for r in got if r.conv_id == 5) == "".join(f"<|im_start|>user\n{t}<|im_end|>\n" for t in range(600))
 
 
+def test_chats_of_any_length_are_cut_into_parts(spark):
+    # Made-up chat turns: one number, no number, and a snapshot of the first conversation.
+    turns = [(1, 3, "user", f"{'same start ' * 30}{i:04}") for i in range(700)] + [(None, None, "user", f"{i:04}") for i in range(600)]
+    turns += [(1, 9, "user", "bye"), (2, 0, "user", "hi")] + [(3, *t[1:]) for t in turns[:700]]
+    got = chat_texts(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(5)).orderBy("conv_id", "part").collect()
+    assert [(r.conv_id, r.part, r.n_turns) for r in got] == [
+        (None, 0, 256), (None, 1, 256), (None, 2, 88), (1, 0, 256), (1, 1, 256), (1, 2, 189), (2, 0, 1)]
+    for conv in (None, 1):
+        said = [t[3] for t in turns if t[0] == conv]
+        assert "".join(r.text for r in got if r.conv_id == conv) == "".join(f"<|im_start|>user\n{t}<|im_end|>\n" for t in said)
+
+
 def test_archived_pages_come_back(spark):
     pages = [(3, "http://a/\r\nX: 1", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "http://b", None), (4, "u", ""), (5, "u", "x\r\n\r\n" * 9), (5, "u", "x\r\n\r\n" * 9)]
     folder = archive_folder(spark)
