@@ -57,6 +57,44 @@ NOTICES = {
         "Licensed under the Mozilla Public License, version 2.0.",
         "SPDX-License-Identifier: MPL-2.0",
     ],
+    "Artistic": ["This library is free software; you can redistribute it and/or modify it under the terms of the Artistic License 2.0."],
+    "Boost": [
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license",
+        "Distributed under the Boost Software License, Version 1.0.",
+    ],
+    "CC BY-NC-ND": ["This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."],
+    "CC BY-NC-SA": ["This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."],
+    "CC BY-ND": ["This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
+    "EPL": ["This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0"],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
+    "OFL": ["This Font Software is licensed under the SIL Open Font License, Version 1.1."],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "Zlib": ["This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software."],
+}
+
+# Names of the families in short notices, without versions and words like "license".
+NAMES = {
+    "AGPL": ["AGPL", "AGPLv3", "GNU AGPL", "GNU AGPLv3", "GNU Affero General Public", "Affero General Public"],
+    "Apache": ["Apache", "ASL", "Apache Foundation"],
+    "Artistic": ["Artistic", "Perl Artistic"],
+    "BSD": ["BSD", "New BSD", "Modified BSD", "Simplified BSD", "Revised BSD", "0BSD"],
+    "Boost": ["Boost", "BSL"],
+    "CC BY": ["CC BY", "Creative Commons Attribution"],
+    "CC BY-NC": ["CC BY NC", "Creative Commons Attribution NonCommercial", "Creative Commons Attribution Non Commercial"],
+    "CC BY-NC-ND": ["CC BY NC ND", "Creative Commons Attribution NonCommercial NoDerivatives", "Creative Commons Attribution NonCommercial NoDerivs"],
+    "CC BY-NC-SA": ["CC BY NC SA", "Creative Commons Attribution NonCommercial ShareAlike"],
+    "CC BY-ND": ["CC BY ND", "Creative Commons Attribution NoDerivatives", "Creative Commons Attribution NoDerivs"],
+    "CC BY-SA": ["CC BY SA", "Creative Commons Attribution ShareAlike", "Creative Commons Attribution Share Alike"],
+    "CC0": ["CC0", "Creative Commons Zero", "Creative Commons CC0"],
+    "EPL": ["EPL", "Eclipse Public", "Eclipse"],
+    "GPL": ["GPL", "GPLv2", "GPLv3", "GNU GPL", "GNU GPLv2", "GNU GPLv3", "GNU General Public", "General Public"],
+    "ISC": ["ISC"],
+    "LGPL": ["LGPL", "LGPLv2", "LGPLv3", "GNU LGPL", "GNU LGPLv3", "GNU Lesser General Public", "GNU Library General Public", "Lesser General Public"],
+    "MIT": ["MIT", "Expat", "MIT Expat", "MIT X11"],
+    "MPL": ["MPL", "MPLv2", "Mozilla Public", "Mozilla"],
+    "OFL": ["OFL", "SIL OFL", "SIL Open Font", "Open Font"],
+    "Unlicense": ["Unlicense"],
+    "Zlib": ["Zlib", "zlib libpng"],
 }
 
 # Sentences that sound alike and name no family.

@@ -6,10 +6,16 @@ left out at random, against paragraphs of the corpus as the unknown class. How
 sure a prediction must be is calibrated on corpus paragraphs that training did
 not see. A prediction counts only if the paragraph also shares enough word pairs
 with one of the family's wordings.
+
+Short notices have too few words for that ("License: GPLv3", "MIT"). They are
+read by licence names, which follow a phrase like "licensed under" or "License:"
+or make up a whole short paragraph. What reads like a notice but belongs to no
+known family is reported as unknown.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.llm.decontamination import WordScan
-from demandlens.llm.licence_texts import NOTICES, OTHER
+from demandlens.llm.licence_texts import NAMES, NOTICES, OTHER
 from demandlens.llm.textscan import pieces
 from demandlens.llm.training import logistic_regression
 from demandlens.llm.workers import prepare_workers
@@ -36,6 +42,61 @@ MISTAKEN = 0.002
 CONFIRMED = 0.6
 # Unknown comes first.
 FAMILIES = ["unknown", *NOTICES]
+# Words of a paragraph that can be a licence name alone, and words read after a phrase.
+SHORT = 12
+WORD = re.compile(rb"[a-z0-9\x80-\xff]+")
+LICENCE = re.compile(rb"licen[sc]e")
+# Phrases that a licence's name follows; both are searched in lower case.
+PHRASE = re.compile(rb"\b(?:licen[sc]ed|released|distributed|available|published|provided) under\b"
+                    rb"|^[^a-z\n]{0,20}(?:spdx-)?licen[sc]e(?:-identifier)?[\"']?[ \t]*[:=]", re.MULTILINE)
+# Words around names that tell no family.
+FILLING = re.compile(rb"(?:the|an?|this|is|are|of|terms|and|or|either|any|later|only|version|clause|international|universal|licen[sc]e[ds]?"
+                     rb"|spdx|identifier|under|released|distributed|available|published|project|software|code|program|work|v?\d+)")
+
+
+def telling(text: bytes) -> list[bytes]:
+    """The first words of a lower-case text, without those that tell no family."""
+    return [w for w in WORD.findall(text)[:SHORT] if not FILLING.fullmatch(w)]
+
+
+NAMED = {tuple(telling(name.lower().encode())): family for family, names in NAMES.items() for name in names}
+LONGEST_NAME = max(map(len, NAMED))
+
+
+def named_families(words: list[bytes]) -> tuple[list[str], int]:
+    """Families whose names the words begin with, and how many words these take."""
+    found, at = [], 0
+    while at < len(words):
+        size = next((n for n in range(min(LONGEST_NAME, len(words) - at), 0, -1) if tuple(words[at:at + n]) in NAMED), 0)
+        if not size:
+            break
+        found.append(NAMED[tuple(words[at:at + size])])
+        at += size
+    return list(dict.fromkeys(found)), at
+
+
+def short_notices(data: np.ndarray, offsets: np.ndarray, borders: np.ndarray, scan: WordScan) -> dict[int, list[str]]:
+    """Families named in paragraphs, by paragraph; unknown for a notice that names none."""
+    raw, found = data.tobytes(), {}
+    lowered = raw.lower()
+    for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
+        text = lowered[start:end]
+        for phrase in PHRASE.finditer(text):
+            i = int(np.searchsorted(borders, start + phrase.end() - 1, "right")) - 1
+            after = text[phrase.end():min(int(borders[i + 1]) - start, phrase.end() + 300)]
+            families = named_families(telling(after))[0]
+            if families or LICENCE.search(phrase[0]) or LICENCE.search(b" ".join(WORD.findall(after)[:SHORT])):
+                found[i] = [*found.get(i, []), *(families or ["unknown"])]
+    heads = scan_texts([b" ".join(name).decode() for name in NAMED]).hashes
+    holding = np.searchsorted(scan.first, np.flatnonzero(np.isin(scan.hashes, heads)), "right") - 1
+    for i in np.unique(holding[scan.counts[holding] <= SHORT]).tolist():
+        own = raw[borders[i]:borders[i + 1]]
+        words = telling(own.lower())
+        families, used = named_families(words)
+        # Without the word licence, a name needs its capitals: "mit" and "Boost" are also common words.
+        if families and used == len(words) and (LICENCE.search(own.lower()) or re.search(rb"[A-Z]{2}|[A-Z].*\d", own)):
+            found[i] = [*found.get(i, []), *families]
+    return {i: [f for f in dict.fromkeys(families) if f != "unknown"] or ["unknown"] for i, families in found.items()}
 
 
 class LicenceModel(NamedTuple):
@@ -135,19 +196,27 @@ def _find(model):
                 sure = probabilities(scan, weights, bias)
                 best = sure[:, 1:].argmax(1) + 1
                 found: list[list] = [[] for _ in range(end - begin)]
+                notices = short_notices(data, offsets, borders, scan)
                 for i in np.flatnonzero(sure[np.arange(len(best)), best] >= least).tolist():
-                    family = FAMILIES[best[i]]
-                    if likeness(scan.join(scan.first[i], scan.first[i + 1]), known[family]) >= CONFIRMED:
-                        text = int(np.searchsorted(offsets, borders[i], "right")) - 1
-                        found[text].append({"family": family, "start": int(borders[i] - offsets[text]),
-                                            "end": int(borders[i + 1] - offsets[text]), "probability": float(sure[i, best[i]])})
+                    family, words = FAMILIES[best[i]], scan.join(scan.first[i], scan.first[i + 1])
+                    if notices.get(i, ["unknown"]) != ["unknown"]:
+                        continue
+                    if likeness(words, known[family]) >= CONFIRMED:
+                        notices[i] = [family]
+                for i, families in sorted(notices.items()):
+                    text = int(np.searchsorted(offsets, borders[i], "right")) - 1
+                    found[text] += [{"family": family, "start": int(borders[i] - offsets[text]), "end": int(borders[i + 1] - offsets[text]),
+                                     "probability": float(sure[i, FAMILIES.index(family)])} for family in families]
                 yield pa.RecordBatch.from_arrays([batch.column(0)[begin:end], pa.array(found, kind)], names=["doc_id", "notices"])
     return run
 
 
 def licence_notices(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Licence notices of every document: doc_id and notices, an array of
-    family, start and end (bytes of the paragraph) and probability.
+    family, start and end (bytes of the paragraph) and probability, the
+    classifier's for that family. A paragraph that names several families has
+    an entry for each; one that states a licence of no known family has the
+    family unknown.
 
     Null, empty and notice-free texts have an empty array. Repeated rows are
     kept, a null id is carried, other columns are ignored.

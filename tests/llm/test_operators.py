@@ -180,6 +180,19 @@ def test_licence_notices(spark):
     assert texts[-4].encode()[notice.start:notice.end] == b"Released under the MIT License.\n"
 
 
+def test_short_and_unknown_licence_notices(spark):
+    want = {"License: MIT": ["MIT"], "License: GPLv3": ["GPL"], "MIT": ["MIT"], "The MIT License (MIT)": ["MIT"], "ISC": ["ISC"],
+            "SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache"], "Licensed under CC BY-ND 4.0.": ["CC BY-ND"],
+            "This tool is licensed under the Eclipse Public License 2.0, see its page.": ["EPL"],
+            "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+            "License: Foobar-1.0": ["unknown"], "Licensed under the terms of the agreement.": ["unknown"],
+            "mit": [], "Boost": [], "See the license file for details.": [], "It was released under pressure.": []}
+    docs = spark.createDataFrame(list(enumerate([*want, *invented(4, 60)])), "doc_id long, text string")
+    found = {r.doc_id: r.notices for r in licences.licence_notices(docs, licences.train(docs)).collect()}
+    assert {text: [n.family for n in found[i]] for i, text in enumerate(want)} == want
+    assert not any(found[i] for i in found if i >= len(want))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
