@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from demandlens.llm import licences, quality, toxicity
 from demandlens.llm.chat import chat_texts
 from demandlens.llm.decontamination import benchmark_overlap
+from demandlens.llm.divergence import source_divergence
 from demandlens.llm.packing import pack_documents
+from demandlens.llm.periods import periodic_runs
 from demandlens.llm.simhash import near_duplicates
+from demandlens.llm.subwords import encode_texts
 from demandlens.llm.suffixes import remove_repeats
 from demandlens.llm.topk import nearest, whole_numbers
 from demandlens.llm.warc import archive_folder, read_archives, write_archives
@@ -100,3 +103,31 @@ def licence_findings(spark: SparkSession, tables: str) -> DataFrame:
     found = licences.licence_notices(docs, licences.train(docs))
     return found.select("doc_id", F.size("notices").alias("n_notices"),
                         F.array_sort(F.array_distinct("notices.family")).alias("families"), "notices")
+
+
+def piece_digests(spark: SparkSession, tables: str) -> DataFrame:
+    """Number and digest of each document's subword ids, and of their text."""
+    encoded = encode_texts(read_table(spark, tables, "documents").select("doc_id", "text"))
+    return encoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("piece_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"), "agrees")
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Per document: its runs of repeating words, the one with the most periods
+    (then the first and shortest-periodic) and digests of all runs and of the
+    text without them."""
+    found = periodic_runs(docs.select("doc_id", "text"))
+    # Numbers of periods are compared by cross-multiplying, so no rounding makes a tie.
+    longest = F.aggregate("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(
+        run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", "longest.length", "longest.period",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def source_differences(spark: SparkSession, tables: str) -> DataFrame:
+    """How the wording of each source differs from others in its language."""
+    return source_divergence(read_table(spark, tables, "documents"))
