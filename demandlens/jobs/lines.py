@@ -10,8 +10,8 @@ from demandlens.functions.text import ATTRIBUTES, fill_attribute
 from demandlens.jobs.base import cleaned, current
 from demandlens.operators import lines as ops
 from demandlens.session import work_folder
+from demandlens.sources.line_log import LineLog
 from demandlens.sources.tables import read_table
-from demandlens.sources.versioned import VersionedTable
 
 # The selection used by the attribute filter job.
 SAMPLE_SELECTION = {"model": "RLA", "capacity": "32"}
@@ -20,24 +20,28 @@ FILTER_START = "2016-03-01"
 FILTER_END = "2024-12-31"
 
 
-def merge_exports(spark: SparkSession, exports: DataFrame, table_root: str) -> DataFrame:
-    """Merge exports into the persistent current-lines table and return it.
+def merge_exports(spark: SparkSession, exports: DataFrame, log_root: str) -> DataFrame:
+    """Merge exports into the maintained current lines and return these.
 
-    The new current table is the latest version per line over the old table
-    and the new exports, so merging the same exports again changes nothing,
-    and a run that stopped before its commit is simply redone.
+    Merging the same exports again changes nothing, and a run that stopped
+    halfway is simply redone.
     """
-    table = VersionedTable(spark, table_root)
-    existing = table.read()
-    combined = exports if existing is None else existing.unionByName(exports.select(*existing.columns))
-    table.commit(ops.current_lines(combined), {"source": "exports"})
-    return table.read()
+    log = LineLog(spark, log_root)
+    log.merge(exports)
+    return log.current()
+
+
+def maintained_lines(spark: SparkSession, tables: str) -> LineLog:
+    """The log of current lines, brought up to date with the exports in ``tables``."""
+    log = LineLog(spark, work_folder(spark, "current_lines", tables))
+    log.merge_files(read_table(spark, tables, "order_lines"))
+    return log
 
 
 def upsert_order_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """One current row per order line, kept in a persistent merged table."""
-    root = work_folder(spark, "current_lines", tables)
-    return merge_exports(spark, read_table(spark, tables, "order_lines"), root)
+    """One current row per order line, from maintained lines; a rerun without
+    new export files writes nothing."""
+    return maintained_lines(spark, tables).current()
 
 
 def clean_order_lines(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,6 +3,7 @@ four reports, plus the entry point that runs them all and can resume."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -115,6 +116,33 @@ def insight_report(spark: SparkSession, tables: str) -> DataFrame:
 REPORTS = ["rejected", "overview", "histogram", "differences", "forecast", "forecast_scores", "chart", "commentary"]
 
 
+def report_writer(series: DataFrame, valid: DataFrame) -> Callable[[str], DataFrame]:
+    """Builds any of the reports on valid requests; the models are fitted once."""
+    forecasts = cache(lambda: _forecasts(series, valid))
+
+    def report(name: str) -> DataFrame:
+        match name:
+            case "overview":
+                return rp.overview(series)
+            case "histogram":
+                return rp.request_histograms(series, valid)
+            case "differences":
+                return rp.differences(series)
+            case "commentary":
+                return rp.insight(series, valid)
+        scored, future, ft = forecasts()
+        match name:
+            case "forecast":
+                return rp.forecast_table(scored, future)
+            case "forecast_scores":
+                return rp.forecast_scores(ft, scored)
+            case "chart":
+                return rp.forecast_chart(ft, scored, future)
+        raise ValueError(f"no report {name}")
+
+    return report
+
+
 def run_requests(spark: SparkSession, tables: str, root: str) -> DataFrame:
     """Validate all requests and run every report for the valid ones.
 
@@ -127,31 +155,10 @@ def run_requests(spark: SparkSession, tables: str, root: str) -> DataFrame:
     if missing:
         valid = cut_lineage(checked.where("valid"))
         series = _shared_series(spark, tables, valid)
-        forecasts = cache(lambda: _forecasts(series, valid))
-
-        def report(name: str) -> DataFrame:
-            match name:
-                case "rejected":
-                    return checked.where(~F.col("valid")).select("request_id", "reason")
-                case "overview":
-                    return rp.overview(series)
-                case "histogram":
-                    return rp.request_histograms(series, valid)
-                case "differences":
-                    return rp.differences(series)
-                case "commentary":
-                    return rp.insight(series, valid)
-            scored, future, ft = forecasts()
-            match name:
-                case "forecast":
-                    return rp.forecast_table(scored, future)
-                case "forecast_scores":
-                    return rp.forecast_scores(ft, scored)
-                case "chart":
-                    return rp.forecast_chart(ft, scored, future)
-
+        report = report_writer(series, valid)
         for name in missing:
-            report(name).write.mode("overwrite").parquet(f"{root}/{name}")
+            table = checked.where(~F.col("valid")).select("request_id", "reason") if name == "rejected" else report(name)
+            table.write.mode("overwrite").parquet(f"{root}/{name}")
     months = (F.year("end_date") - F.year("start_date")) * 12 + F.month("end_date") - F.month("start_date") + 1
     return checked.select(
         "request_id", F.when(F.col("valid"), "done").otherwise("rejected").alias("status"), "reason",

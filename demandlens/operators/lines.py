@@ -8,6 +8,8 @@ repeats and stale versions collapse map-side.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +60,16 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     return lines.select(*[exprs[c].alias(c) if c in exprs else F.col(c) for c in present])
 
 
+def typed_changes(signed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Typed values of lines that enter demand (``sign`` 1) or leave it (-1).
+
+    The quantity carries the sign; an unreadable one adds nothing.
+    """
+    return signed.select(
+        *by, "sign", "customer_code", parse_export_date("due_date").alias("due_date"),
+        (F.coalesce(parse_whole("quantity"), F.lit(0)) * F.col("sign")).alias("quantity"), *(fill_attribute(a).alias(a) for a in ATTRIBUTES))
+
+
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Lines whose quantity or due date cannot be read, with the reason.
 

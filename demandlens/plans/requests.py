@@ -12,6 +12,8 @@ is broadcast behind a size check.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,18 +72,18 @@ def selection_mask(cols: list[str] = ATTRIBUTES) -> Column:
     return total
 
 
-def daily_line_groups(clean: DataFrame, excluded_customer: int = EXCLUDED_CUSTOMER) -> DataFrame:
-    """Lines reduced to attribute combination, customer class and due date."""
+def daily_line_groups(clean: DataFrame, excluded_customer: int = EXCLUDED_CUSTOMER, by: Sequence[str] = ()) -> DataFrame:
+    """Lines reduced to attribute combination, customer class and due date (and ``by``)."""
     return clean.groupBy(
-        *ATTRIBUTES, F.col("customer_code").eqNullSafe(F.lit(excluded_customer)).alias("excluded"),
+        *by, *ATTRIBUTES, F.col("customer_code").eqNullSafe(F.lit(excluded_customer)).alias("excluded"),
         "due_date").agg(F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("lines"))
 
 
-def match_requests(groups: DataFrame, valid: DataFrame) -> DataFrame:
+def match_requests(groups: DataFrame, valid: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Pair each request with the line groups its selection matches.
 
     Returns one row per request and matching (excluded, due_date) group, with
-    the request's range carried along.
+    the request's range carried along, apart by the columns ``by``.
     """
     reqs = valid.withColumn("_mask", selection_mask())
     masks = sorted(r["_mask"] for r in reqs.select("_mask").distinct().collect())
@@ -90,15 +92,15 @@ def match_requests(groups: DataFrame, valid: DataFrame) -> DataFrame:
     # One copy of every group per selection mask in use (at most 64).
     expanded = groups.withColumn("_mask", F.explode(F.array(*[F.lit(m) for m in masks])))
     blanked = expanded.select(
-        "_mask", *[F.when((F.col("_mask").bitwiseAND(1 << i)) != 0, F.col(a)).alias(a)
+        *by, "_mask", *[F.when((F.col("_mask").bitwiseAND(1 << i)) != 0, F.col(a)).alias(a)
                    for i, a in enumerate(ATTRIBUTES)],
         "excluded", "due_date", "quantity", "lines")
-    per_mask = blanked.groupBy("_mask", *ATTRIBUTES, "excluded", "due_date").agg(
+    per_mask = blanked.groupBy(*by, "_mask", *ATTRIBUTES, "excluded", "due_date").agg(
         F.sum("quantity").alias("quantity"), F.sum("lines").alias("lines"))
     side = broadcast_if_small(reqs.select("request_id", "_mask", *ATTRIBUTES, "start_date", "end_date"))
     cond = [per_mask["_mask"] == side["_mask"]] + [per_mask[a].eqNullSafe(side[a]) for a in ATTRIBUTES]
     return per_mask.join(side, cond).select(
-        "request_id", "start_date", "end_date", per_mask["excluded"], per_mask["due_date"],
+        *by, "request_id", "start_date", "end_date", per_mask["excluded"], per_mask["due_date"],
         per_mask["quantity"], per_mask["lines"])
 
 
@@ -107,11 +109,23 @@ def request_series(matched: DataFrame, valid: DataFrame) -> DataFrame:
     counted = matched.where(~F.col("excluded") & F.col("due_date").between(F.col("start_date"), F.col("end_date")))
     totals = counted.groupBy("request_id", month_start("due_date").alias("month")).agg(
         F.sum("quantity").cast("double").alias("value"))
+    return fill_request_months(totals, valid)
+
+
+def fill_request_months(totals: DataFrame, valid: DataFrame) -> DataFrame:
+    """Totals spread over every month of each valid request's range."""
     spine = valid.select("request_id", F.explode(F.sequence(
         month_start("start_date"), month_start("end_date"), F.expr("INTERVAL 1 MONTH"))).alias("month"))
     return gap_fill(spine, totals, ["request_id"])
 
 
+def series_changes(matched: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Non-zero change of each request's monthly value, from matched signed lines."""
+    counted = matched.where(~F.col("excluded") & F.col("due_date").between(F.col("start_date"), F.col("end_date")))
+    return counted.groupBy("request_id", *by, month_start("due_date").alias("month")).agg(
+        F.sum("quantity").cast("double").alias("change")).where("change != 0")
+
+
 def request_coverage(matched: DataFrame, valid: DataFrame, series: DataFrame) -> DataFrame:
     """Matched lines of each request split by why they drop out."""
     in_range = F.col("due_date").between(F.col("start_date"), F.col("end_date"))

@@ -106,6 +106,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def finished_parts(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` that Spark has written completely."""
+    if not path_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    parts = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [part.getPath().getName() for part in parts if part.isDirectory()]
+    return [name for name in names if path_exists(spark, f"{path}/{name}/_SUCCESS")]
+
+
 def cut_lineage(df):
     """Materialise a DataFrame in the checkpoint folder and drop its plan."""
     checkpoint_root(df.sparkSession)

@@ -31,15 +31,15 @@ def test_request_run_resumes_in_new_application(tmp_path, data_dir):
         sys.path.insert(0, {str(REPO)!r})
         from pyspark.sql import SparkSession
         from demandlens.jobs.requests import run_all_requests
-        from demandlens.session import work_folder
         spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
                  .config("spark.checkpoint.dir", {str(shared)!r}).getOrCreate())
-        tables = {str(data_dir / "sf0.001")!r}
-        rows = run_all_requests(spark, tables).count()
-        done = spark.read.parquet(work_folder(spark, "run_all_requests", tables) + "/_done")
-        print("rows", rows, "batches", done.select("batch").distinct().count())
+        print("rows", run_all_requests(spark, {str(data_dir / "sf0.001")!r}).count())
     """)
-    outputs = [subprocess.run([sys.executable, "-c", script], cwd=tmp_path, capture_output=True, text=True,
-                              timeout=900) for _ in range(2)]
-    for done in outputs:
-        assert "batches 1" in done.stdout, done.stderr[-2000:]
+
+    def reports():
+        done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, capture_output=True, text=True, timeout=900)
+        assert "rows 30" in done.stdout, done.stderr[-2000:]
+        return {path: path.stat().st_mtime_ns for path in shared.rglob("run_all_requests/**/*.parquet")}
+
+    first = reports()
+    assert first and reports() == first
