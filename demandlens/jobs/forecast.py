@@ -8,16 +8,21 @@ their scores measure real accuracy.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandlens.jobs.base import MODEL_KEYS, TEST_SIZE, model_series
+from demandlens.operators import backtest as bt
 from demandlens.operators import features as feat
 from demandlens.operators import models
 from demandlens.operators.metrics import holdout_scores
 from demandlens.session import cut_lineage, work_folder
 
 K = MODEL_KEYS
+# Backtests predict the twelve months after each of these.
+CUTOFFS = [date(year, 12, 1) for year in range(2019, 2025)]
 LONG_TERM_FEATURES = ["true_ma4_log", "trend_log"]
 
 
@@ -128,3 +133,15 @@ def recursive_forecast_scores(spark: SparkSession, tables: str) -> DataFrame:
         parts.append(holdout_scores(scored, K, "pred").withColumn("method", F.lit(method)))
     out = parts[0].unionByName(parts[1])
     return out.select(*K, "method", "scale", "mae", "mase")
+
+
+def forecast_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """Errors of four forecasting methods per model at six yearly cut-offs.
+
+    Also writes, per model, the method with the lowest mean error.
+    """
+    series = model_series(spark, tables)
+    simple = bt.simple_forecasts(series, K, CUTOFFS, 12)
+    errors = cut_lineage(bt.backtest_errors(simple.join(bt.recursive_forecasts(series, K, CUTOFFS, 12), [*K, "cutoff", "month"], "left"), K))
+    bt.chosen_methods(errors, K).write.mode("overwrite").parquet(work_folder(spark, "chosen_methods", tables))
+    return errors

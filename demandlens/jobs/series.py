@@ -244,6 +244,17 @@ def anomalies(spark: SparkSession, tables: str) -> DataFrame:
     return stats.iqr_anomalies(model_series(spark, tables), K)
 
 
+def explain_anomalies(spark: SparkSession, tables: str) -> DataFrame:
+    """Demand of each customer in a model's outlier months and one year earlier."""
+    customers = cut_lineage(ser.monthly_totals(counting(spark, tables, K), [*K, "customer_code"]))
+    totals = customers.groupBy(*K, "month").agg(F.sum("value").alias("value"))
+    series = ser.dense_series(totals, K, "month", ser.month_sequence(DEMAND_START, DEMAND_END))
+    explained = rep.year_on_year_parts(customers, stats.iqr_anomalies(series, K), K, "customer_code", DEMAND_START)
+    names = read_table(spark, tables, "customers").select("customer_code", "customer_name")
+    return explained.join(names, "customer_code", "left").select(
+        *K, "month", "side", "customer_code", "customer_name", "quantity", "year_before", "change")
+
+
 def trend_direction(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each model's demand rises, falls or stays flat."""
     return rep.trend_direction(model_series(spark, tables), K)

@@ -276,6 +276,20 @@ f AS (SELECT s.model, s.month, s.value, q1 - 1.5 * (q3 - q1) AS lower, q3 + 1.5
 SELECT model, month, value, lower, upper, CASE WHEN value < lower THEN 'low' ELSE 'high' END AS side
 FROM f WHERE value < lower OR value > upper"""
 
+EXPLAIN_ANOMALIES_SQL = ANOMALIES_SQL.replace("SELECT model, month, value, lower, upper, CASE", "SELECT model, month, CASE").replace("WITH ", "WITH outliers AS (WITH ", 1) + """),
+""" + MODEL_SERIES_CTE + """,
+parts AS (SELECT model, month, customer_code, CAST(COALESCE(SUM(quantity), 0) AS DOUBLE) AS value FROM counting_lines GROUP BY ALL),
+now AS (SELECT o.model, o.month, side, customer_code, value FROM outliers o JOIN parts p ON p.model = o.model AND p.month = o.month),
+before AS (SELECT o.model, o.month, side, customer_code, value FROM outliers o
+  JOIN parts p ON p.model = o.model AND p.month = o.month - INTERVAL 1 YEAR),
+both_years AS (
+  SELECT COALESCE(n.model, b.model) AS model, COALESCE(n.month, b.month) AS month, COALESCE(n.side, b.side) AS side,
+    COALESCE(n.customer_code, b.customer_code) AS customer_code, COALESCE(n.value, 0) AS quantity,
+    CASE WHEN COALESCE(n.month, b.month) >= DATE '2016-01-01' THEN COALESCE(b.value, 0) END AS year_before
+  FROM now n FULL JOIN before b ON n.model = b.model AND n.month = b.month AND n.customer_code IS NOT DISTINCT FROM b.customer_code)
+SELECT model, month, side, customer_code, customer_name, quantity, year_before, quantity - year_before AS change
+FROM both_years LEFT JOIN customers USING (customer_code)"""
+
 TREND_DIRECTION_SQL = "WITH " + MODEL_SERIES_CTE + """,
 s AS (SELECT model, round(regr_slope(value, CAST(t AS DOUBLE)), 6) + 0.0 AS slope FROM pos GROUP BY model)
 SELECT model, slope, CASE WHEN slope > 0 THEN 'up' WHEN slope < 0 THEN 'down' ELSE 'flat' END AS direction FROM s"""

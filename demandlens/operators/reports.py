@@ -70,3 +70,22 @@ def series_prompt(series: DataFrame, keys: Sequence[str],
     table = series_table_text(series, keys)
     return table.select(*keys, F.concat(F.lit(question), F.lit("\n\n"), F.col("table_text"))
                         .alias("prompt_text"))
+
+
+def year_on_year_parts(parts: DataFrame, months: DataFrame, keys: Sequence[str], part: str, first_day: str) -> DataFrame:
+    """Split the change of some months against one year earlier over parts of a series.
+
+    ``parts`` has the monthly ``value`` of each ``part``, ``months`` the months to
+    explain with their ``side``. Every part with a value in the month or a year
+    before gives one row. The values of a year before are moved to the month that
+    they explain and summed beside its own, so no join of the two is needed and
+    parts without a name stay together. Months within a year of ``first_day``, with
+    which the series begins, have nothing to compare with.
+    """
+    none = F.lit(0.0)
+    own = parts.select(*keys, "month", part, F.col("value").alias("quantity"), none.alias("year_before"))
+    earlier = parts.select(*keys, F.add_months("month", 12).alias("month"), part, none.alias("quantity"), F.col("value").alias("year_before"))
+    summed = own.unionByName(earlier).join(months.select(*keys, "month", "side"), [*keys, "month"]).groupBy(*keys, "month", "side", part).agg(
+        F.sum("quantity").alias("quantity"), F.sum("year_before").alias("year_before"))
+    comparable = F.col("month") >= F.add_months(F.to_date(F.lit(first_day)), 12)
+    return summed.withColumn("year_before", F.when(comparable, F.col("year_before"))).withColumn("change", F.col("quantity") - F.col("year_before"))
