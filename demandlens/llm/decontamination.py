@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandlens.llm.keys import row_key
+from demandlens.llm.keys import KEYS, row_keys
 from demandlens.llm.textscan import SEPARATORS, pieces, running_hash, shingle_hash, span_hash, word_table, words
 from demandlens.llm.workers import prepare_workers
 from demandlens.session import cut_lineage
@@ -123,7 +123,7 @@ def _candidates(packed, sizes: list[int], window_words: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, end, data, offsets in pieces(batch.column(2)):
+            for begin, end, data, offsets in pieces(batch.column(3)):
                 scan = WordScan(data, offsets)
                 found: list[list] = [[] for _ in range(end - begin)]
                 for size in sizes:
@@ -138,8 +138,8 @@ def _candidates(packed, sizes: list[int], window_words: int):
                                          "before": b"".join(b" " + w for w in near[:own]).decode("utf-8", "replace"),
                                          "after": b"".join(w + b" " for w in near[own:]).decode("utf-8", "replace")})
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[begin:end], batch.column(1)[begin:end], pa.array(scan.counts.astype(np.int64)),
-                     pa.array(found, pa.list_(kind))], names=["key", "doc_id", "n_words", "found"])
+                    [*(batch.column(i)[begin:end] for i in range(3)), pa.array(scan.counts.astype(np.int64)),
+                     pa.array(found, pa.list_(kind))], names=[*KEYS, "doc_id", "n_words", "found"])
     return run
 
 
@@ -149,7 +149,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int =
 
     Words are compared in lower case (A-Z) without punctuation. An item is
     searched by every run of ``window_words`` words, a shorter one as a whole.
-    Returns one row per document: key (see ``row_key``), doc_id, n_words,
+    Returns one row per document: key and twin (see ``row_keys``), doc_id, n_words,
     n_hit (words inside any occurrence of a window) and items (ids of the items
     found, sorted as text; an item without an id is found but not listed).
 
@@ -161,7 +161,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int =
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").alias("text"))
     windows = cut_lineage(items.mapInArrow(_windows(window_words, shingle_words), WINDOWS).distinct())
     sizes = sorted({min(shingle_words, row["size"]) for row in windows.select("size").distinct().collect()})
-    texts = docs.select(row_key(id_col, text_col).alias("key"), F.col(id_col).cast("long").alias("doc_id"),
+    texts = docs.select(*row_keys(id_col, text_col), F.col(id_col).cast("long").alias("doc_id"),
                         F.col(text_col).alias("text"))
 
     known = spark.sparkContext.broadcast(bit_map(windows))
@@ -175,18 +175,18 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int =
     chosen = spark.sparkContext.broadcast(bit_map(prefixes))
     scanned = cut_lineage(texts.mapInArrow(
         _candidates(chosen, sizes, window_words),
-        "key long, doc_id long, n_words long, found array<struct<shingle:long,at:int,before:string,after:string>>"))
-    hits = (scanned.select("key", "n_words", F.inline("found")).join(_sides(prefixes), "shingle")
+        "key long, twin long, doc_id long, n_words long, found array<struct<shingle:long,at:int,before:string,after:string>>"))
+    hits = (scanned.select(*KEYS, "n_words", F.inline("found")).join(_sides(prefixes), "shingle")
             .filter("at >= place and at - place + size <= n_words")
             .filter(F.endswith("before", "head") & F.startswith("after", "tail"))
-            .select("key", "item_id", (F.col("at") - F.col("place")).alias("start"), (F.col("at") - F.col("place") + F.col("size")).alias("end")))
+            .select(*KEYS, "item_id", (F.col("at") - F.col("place")).alias("start"), (F.col("at") - F.col("place") + F.col("size")).alias("end")))
     # Words that a passage adds to those of the passages that start before it.
-    earlier = Window.partitionBy("key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*KEYS).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     reached = F.greatest("start", F.coalesce(F.max("end").over(earlier), F.lit(0)))
-    overlap = (hits.withColumn("added", F.greatest(F.col("end") - reached, F.lit(0))).groupBy("key")
+    overlap = (hits.withColumn("added", F.greatest(F.col("end") - reached, F.lit(0))).groupBy(*KEYS)
                .agg(F.sum("added").alias("n_hit"), F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items")))
-    return scanned.drop("found").join(overlap, "key", "left").select(
-        "key", "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+    return scanned.drop("found").join(overlap, KEYS, "left").select(
+        *KEYS, "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))
 
 

@@ -192,7 +192,8 @@ def source_divergence(docs: DataFrame, top_terms: int = TOP_TERMS, least_documen
     # Dealt by term once: the counts per group and the documents per language both follow that.
     cells = counted.repartition("lang", "term").groupBy("lang", "source", "term").agg(
         F.sum("count").alias("count"), F.sum("documents").alias("documents"))
-    of_term = Window.partitionBy("lang", "term")
+    # The term comes first, as sorting compares most rows by their first column alone.
+    of_term = Window.partitionBy("term", "lang")
     cells = cut_lineage(cells.select("lang", "source", "term", "count", F.sum("count").over(of_term).alias("lang_count"),
                                      F.sum("documents").over(of_term).alias("documents"))
                         .filter(F.col("documents") >= least_documents).drop("documents"))

@@ -42,7 +42,7 @@ def repeated_bytes(spark: SparkSession, tables: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, tables: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
-    return near_duplicates(read_table(spark, tables, "documents"))
+    return near_duplicates(read_table(spark, tables, "documents")).select("doc_id", "fingerprint", "component_id")
 
 
 def benchmark_hits(spark: SparkSession, tables: str) -> DataFrame:

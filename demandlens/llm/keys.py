@@ -5,12 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+KEYS = ["key", "twin"]
 
-def row_key(id_col: str, text_col: str) -> Column:
-    """The id of a row, or for a null id a hash of its text.
 
-    An id names one text: rows that repeat an id repeat its text, so what is
-    found for one of them holds for all. The same goes for rows without an id
-    that have equal texts.
+def row_keys(id_col: str, text_col: str) -> list[Column]:
+    """Two numbers (``key`` and ``twin``) that only rows of equal texts share.
+
+    The first is the id, or for a null id a hash of the text; the second is
+    another hash of the text. So rows that repeat an id with another text, and
+    rows without an id, are told apart, and what is found for one of several
+    equal rows holds for all. A null text counts as empty.
     """
-    return F.coalesce(F.col(id_col).cast("long"), F.xxhash64(F.col(text_col)))
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    return [F.coalesce(F.col(id_col).cast("long"), F.xxhash64(text, F.lit("no id"))).alias("key"), F.xxhash64(text).alias("twin")]

@@ -3,8 +3,8 @@
 Packing is best-fit in a hierarchy. Each scan task tokenizes its documents
 and packs their pieces best-fit. Sequences that are full or nearly full are
 final. The others travel on as items of the size they have reached, are dealt
-over fewer tasks, and are packed best-fit again, until one task holds them
-all or a round no longer saves a worthwhile share of them. Only numbers
+over fewer tasks, and are packed best-fit again, until one task has held them
+all or a round with other neighbours saves none of them. Only numbers
 (about 50 bytes a piece) travel; texts and token ids stay in the scan task.
 """
 
@@ -252,12 +252,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, end_id: i
         items = open_ones.filter("offset = 0").count()
         tasks = -(-items // ITEMS_PER_TASK)
         merged_all = round_no and before == 1
-        if items < 2 or merged_all or (round_no and items > 0.98 * carried):
+        if items < 2 or merged_all or (round_no > 1 and items == carried):
             final.append(placed)
             break
         final.append(placed.filter(full))
         round_no, before, carried = round_no + 1, tasks, items
-        placed = cut_lineage(open_ones.repartition(tasks, "sequence_id").mapInArrow(_merge(capacity, round_no), PLACED))
+        placed = cut_lineage(open_ones.repartition(tasks, "sequence_id", F.lit(round_no)).mapInArrow(_merge(capacity, round_no), PLACED))
     result = final[0]
     for part in final[1:]:
         result = result.unionByName(part)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from demandlens.llm.components import connected_components
 from demandlens.llm.textscan import pieces
+from demandlens.llm.keys import KEYS, row_keys
 from demandlens.llm.workers import prepare_workers
 from demandlens.session import cut_lineage
 
@@ -32,8 +33,6 @@ SEED = 42
 COUNTED = 50_000
 # First bit and width of each segment.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
-# Names of fingerprints that no row with an id has; ids are smaller.
-UNNAMED = 1 << 62
 # Generator polynomial of the binary Golay code: x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
 GOLAY = 0b110001110101
 
@@ -85,11 +84,11 @@ def near_codewords(segment: np.ndarray, tables: tuple[np.ndarray, np.ndarray]) -
 def _fingerprints(shingle_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, end, data, offsets in pieces(batch.column(1)):
+            for begin, end, data, offsets in pieces(batch.column(3)):
                 raw = data.tobytes()
                 prints = [fingerprint(raw[a:b], shingle_words) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[begin:end], pa.array(np.array(prints, np.uint64).view(np.int64))], names=["row", "print"])
+                    [*(batch.column(i)[begin:end] for i in range(3)), pa.array(np.array(prints, np.uint64).view(np.int64))], names=[*KEYS, "row", "print"])
     return run
 
 
@@ -167,7 +166,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     fingerprints at most ``max_bits`` (0 to 2) apart are linked.
 
     Returns doc_id, fingerprint (16 hex digits) and component_id, the smallest
-    id that can be reached. Equal fingerprints are one node, however many
+    id that can be reached; then component, a number that only rows of one
+    component share, and key and twin (see ``row_keys``). Equal fingerprints are one node, however many
     documents share it. A text without words, also a null one, has fingerprint
     zero and is linked like any other. Repeated rows are kept. Rows with a null
     id are linked but never name a component unless no row with an id is in it
@@ -176,15 +176,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     if not 0 <= max_bits <= 2:
         raise ValueError("max_bits must be 0, 1 or 2")
     prepare_workers(docs.sparkSession)
-    printed = cut_lineage(docs.select(F.col(id_col).cast("long").alias("row"), F.col(text_col).alias("text"))
-                          .mapInArrow(_fingerprints(shingle_words), "row long, print long"))
-    # A fingerprint is one node, named by its smallest id or, without any, by a number above all ids.
-    unnamed = F.lit(UNNAMED).bitwiseOR(F.xxhash64("print").bitwiseAND(F.lit(UNNAMED - 1)))
-    nodes = cut_lineage(printed.groupBy("print").agg(F.min("row").alias("node")).withColumn("node", F.coalesce("node", unnamed)))
-    links = (nodes.mapInArrow(_keys, "key long, print long, node long").repartition("key")
+    printed = cut_lineage(docs.select(*row_keys(id_col, text_col), F.col(id_col).cast("long").alias("row"), F.col(text_col).alias("text"))
+                          .mapInArrow(_fingerprints(shingle_words), "key long, twin long, row long, print long"))
+    # A fingerprint is one node, however many rows have it; a component takes the smallest id of its nodes.
+    nodes = cut_lineage(printed.groupBy("print").agg(F.min("row").alias("least")).withColumn("node", F.col("print")))
+    links = (nodes.select("print", "node").mapInArrow(_keys, "key long, print long, node long").repartition("key")
              .mapInArrow(_links(max_bits), "a long, b long"))
-    components = connected_components(links)
-    component = F.coalesce("component", "node")
-    named = nodes.join(components, "node", "left").select("print", F.when(component < UNNAMED, component).alias("component_id"))
+    members = nodes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = members.select("print", "component").join(members.groupBy("component").agg(F.min("least").alias("component_id")), "component")
     return printed.join(named, "print").select(
-        F.col("row").alias("doc_id"), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+        F.col("row").alias("doc_id"), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id", "component", *KEYS)

@@ -34,7 +34,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.llm.keys import row_key
+from demandlens.llm.keys import KEYS, row_keys
 from demandlens.llm.textscan import mix, pieces, running_hash, span_hash, window_hash
 from demandlens.llm.workers import prepare_workers
 from demandlens.session import cut_lineage
@@ -46,10 +46,10 @@ RUNS_TOGETHER = 1000
 # Suffix heads that a task sorts at once.
 HEADS_AT_ONCE = 300_000
 
-RUNS = "anchor long, whole long, key long, start int, span int"
-MARKED = "key long, start int, span int, anchor long, covered boolean, compare boolean, asks boolean, spread boolean"
-HEADS = "bucket long, part long, head long, key long, start int, asks boolean, beside int, body binary"
-FOUND = "key long, first int, last int, border boolean, bucket long, head long, asks boolean"
+RUNS = "anchor long, whole long, key long, twin long, start int, span int"
+MARKED = "key long, twin long, start int, span int, anchor long, covered boolean, compare boolean, asks boolean, spread boolean"
+HEADS = "bucket long, part long, head long, key long, twin long, start int, asks boolean, beside int, body binary"
+FOUND = "key long, twin long, first int, last int, border boolean, bucket long, head long, asks boolean"
 
 
 def multikey_order(*tokens: np.ndarray) -> np.ndarray:
@@ -105,13 +105,13 @@ def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
 def _runs(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column(0).to_numpy()
-            for begin, _, data, offsets in pieces(batch.column(1)):
+            keys, twins = (batch.column(i).to_numpy() for i in range(2))
+            for begin, _, data, offsets in pieces(batch.column(2)):
                 anchor, whole, text, first, last = anchor_runs(data, offsets, length)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(keys[begin + text]),
+                    [pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64)), pa.array(keys[begin + text]), pa.array(twins[begin + text]),
                      pa.array((first - offsets[text]).astype(np.int32)), pa.array((last - first).astype(np.int32))],
-                    names=["anchor", "whole", "key", "start", "span"])
+                    names=["anchor", "whole", *KEYS, "start", "span"])
     return run
 
 
@@ -141,7 +141,7 @@ def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     kept = np.flatnonzero(covered | compare)
     rest = table.take(pa.array(order[kept]))
     yield from pa.table({
-        "key": rest["key"], "start": rest["start"], "span": rest["span"], "anchor": rest["anchor"],
+        "key": rest["key"], "twin": rest["twin"], "start": rest["start"], "span": rest["span"], "anchor": rest["anchor"],
         "covered": covered[kept], "compare": compare[kept], "asks": ~covered[kept],
         "spread": (border | (classes > RUNS_TOGETHER))[kept]}).combine_chunks().to_batches()
 
@@ -170,8 +170,8 @@ def _heads(length: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, runs = batch.column(0).to_numpy(), batch.column(2)
-            for begin, end, data, offsets in pieces(batch.column(1)):
+            keys, twins, runs = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(3)
+            for begin, end, data, offsets in pieces(batch.column(2)):
                 part = runs[begin:end]
                 text = np.repeat(np.arange(end - begin), np.diff(part.offsets.to_numpy()))
                 start, span, anchor, asks, spread = (part.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(5))
@@ -181,7 +181,7 @@ def _heads(length: int):
                 bodies = [raw[a:b] for a, b in zip(first[near].tolist(), (first + span + length)[near].tolist())]
                 zeros = np.zeros(len(near), np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
-                    anchor[near], zeros, zeros, keys[begin + text[near]], start[near], asks[near], zeros.astype(np.int32))]
+                    anchor[near], zeros, zeros, keys[begin + text[near]], twins[begin + text[near]], start[near], asks[near], zeros.astype(np.int32))]
                     + [pa.array(bodies, pa.binary())], names=names)
                 far = np.flatnonzero(spread)
                 if not len(far):
@@ -194,7 +194,7 @@ def _heads(length: int):
                 key, begins = keys[begin + text[run_of]], (start[run_of] + step).astype(np.int32)
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (
                     bucket.view(np.int64), mix(key.view(np.uint64) + begins.astype(np.uint64)).view(np.int64),
-                    head.view(np.int64), key, begins, asks[run_of], bytes_beside(data, at, length, step == 0, step == span[run_of]))]
+                    head.view(np.int64), key, twins[begin + text[run_of]], begins, asks[run_of], bytes_beside(data, at, length, step == 0, step == span[run_of]))]
                     + [pa.nulls(len(at), pa.binary())], names=names)
     return run
 
@@ -222,9 +222,9 @@ def _repeated_heads(length: int):
     the bucket's borders are returned as well, for comparison across them."""
     names = [c.split()[0] for c in FOUND.split(", ")]
 
-    def found(key, first, last, border, bucket, head, asks) -> pa.RecordBatch:
+    def found(key, twin, first, last, border, bucket, head, asks) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(x) for x in (
-            key, first.astype(np.int32), last.astype(np.int32), np.full(len(key), border), bucket, head, asks)], names=names)
+            key, twin, first.astype(np.int32), last.astype(np.int32), np.full(len(key), border), bucket, head, asks)], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = _whole(batches)
@@ -240,7 +240,7 @@ def _repeated_heads(length: int):
         for begin, end in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
             rows = table.slice(begin, end - begin)
             owner, step, head = suffix_heads(rows, length)
-            group, key, start = (rows[c].to_numpy() for c in ("bucket", "key", "start"))
+            group, key, twin, start = (rows[c].to_numpy() for c in ("bucket", *KEYS, "start"))
             asks = rows["asks"].to_numpy()
             order = multikey_order(group[owner], head)
             owner, step, head = owner[order], step[order], head[order]
@@ -252,10 +252,10 @@ def _repeated_heads(length: int):
             first, last = np.full(len(runs), 1 << 30), np.full(len(runs), -1)
             np.minimum.at(first, at, step[hits])
             np.maximum.at(last, at, step[hits])
-            yield found(key[runs], start[runs] + first, start[runs] + last, False, group[runs], group[runs], asks[runs])
+            yield found(key[runs], twin[runs], start[runs] + first, start[runs] + last, False, group[runs], group[runs], asks[runs])
             ends = np.unique([0] * (begin == 0) + [len(head) - 1] * (end == len(bucket))).astype(np.int64)
             at, place = owner[ends], start[owner[ends]] + step[ends]
-            yield found(key[at], place, place, True, group[at], head[ends], asks[at])
+            yield found(key[at], twin[at], place, place, True, group[at], head[ends], asks[at])
     return run
 
 
@@ -292,24 +292,24 @@ def _cut(whole_characters: bool, text_type: pa.DataType):
 
 
 def repeated_starts(docs: DataFrame, length: int = REPEAT_BYTES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Byte ranges (key, first, last) that strings of ``length`` bytes cover
+    """Byte ranges (key, twin, first, last) that strings of ``length`` bytes cover
     which also start elsewhere; ranges of one text may overlap."""
     spark = docs.sparkSession
     prepare_workers(spark)
-    texts = docs.select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
+    texts = docs.select(*row_keys(id_col, text_col), F.col(text_col).alias("text"))
     runs = texts.mapInArrow(_runs(length), RUNS)
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    marked = cut_lineage(runs.repartitionByRange(tasks, "anchor", "whole", "key", "start").mapInArrow(_mark, MARKED))
-    to_compare = marked.filter("compare").groupBy("key").agg(
+    marked = cut_lineage(runs.repartitionByRange(tasks, "anchor", "whole", *KEYS, "start").mapInArrow(_mark, MARKED))
+    to_compare = marked.filter("compare").groupBy(*KEYS).agg(
         F.collect_list(F.struct("start", "span", "anchor", "asks", "spread")).alias("runs"))
-    heads = texts.join(to_compare, "key").select("key", "text", "runs").mapInArrow(_heads(length), HEADS)
+    heads = texts.join(to_compare, KEYS).select(*KEYS, "text", "runs").mapInArrow(_heads(length), HEADS)
     found = cut_lineage(heads.repartitionByRange(tasks, "bucket", "part").mapInArrow(_repeated_heads(length), FOUND))
     across = (found.filter("border").groupBy("bucket", "head")
-              .agg(F.collect_list(F.struct("key", "first", "last", "asks")).alias("heads"))
+              .agg(F.collect_list(F.struct(*KEYS, "first", "last", "asks")).alias("heads"))
               .filter(F.size("heads") > 1).select(F.inline("heads")).filter("asks"))
-    return (marked.filter("covered").select("key", F.col("start").alias("first"), (F.col("start") + F.col("span") + length).alias("last"))
-            .unionByName(found.filter("not border").select("key", "first", (F.col("last") + length).alias("last")))
-            .unionByName(across.select("key", "first", (F.col("last") + length).alias("last"))))
+    return (marked.filter("covered").select(*KEYS, F.col("start").alias("first"), (F.col("start") + F.col("span") + length).alias("last"))
+            .unionByName(found.filter("not border").select(*KEYS, "first", (F.col("last") + length).alias("last")))
+            .unionByName(across.select(*KEYS, "first", (F.col("last") + length).alias("last"))))
 
 
 def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, whole_characters: bool = True,
@@ -328,11 +328,11 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, whole_characters
     told apart by their text. An input column named ``spans_col`` is replaced.
     """
     rows = docs.drop(spans_col)
-    covers = repeated_starts(docs, length, id_col, text_col).groupBy("key").agg(
+    covers = repeated_starts(docs, length, id_col, text_col).groupBy(*KEYS).agg(
         F.collect_list(F.struct("first", "last")).alias("covers"))
     others = [c for c in rows.columns if c != text_col]
-    keyed = rows.select(row_key(id_col, text_col).alias("key"), F.struct(*others).alias("row"), F.col(text_col).alias("text"))
-    joined = keyed.join(covers, "key", "left").select("row", "text", "covers")
+    keyed = rows.select(*row_keys(id_col, text_col), F.struct(*others).alias("row"), F.col(text_col).alias("text"))
+    joined = keyed.join(covers, KEYS, "left").select("row", "text", "covers")
     kind = "string" if whole_characters else "binary"
     schema = f"row {joined.schema['row'].dataType.simpleString()}, kept {kind}, removed array<struct<start:int,end:int>>"
     cut = joined.mapInArrow(_cut(whole_characters, pa.string() if whole_characters else pa.binary()), schema)

@@ -178,12 +178,15 @@ def _read(folder: str):
 def with_first_copies(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     """Pages (page_id, url, html) with refers_to, the smallest page id with an
     equal payload, where that is another page. Only digests are grouped."""
-    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
-    digests = rows.select("page_id", F.sha2("html", 256).alias("digest"), F.octet_length("html").alias("size"))
-    first = digests.filter(F.col("size") >= least_bytes).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
-    revisits = (digests.join(first.filter("n > 1"), "digest").filter("page_id <> first")
-                .select("page_id", F.col("first").alias("refers_to")).distinct())
-    return rows.join(revisits, "page_id", "left")
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html")) \
+        .withColumn("digest", F.sha2("html", 256))
+    digests = rows.select("page_id", "digest", F.octet_length("html").alias("size"))
+    first = digests.filter(F.col("size") >= least_bytes).groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
+    # Joined back by id and payload: an id may stand for several payloads, and many ids for one.
+    revisits = (digests.join(first.filter("n > 1"), "digest").filter("NOT page_id <=> refers_to")
+                .select(F.col("page_id").alias("_id"), F.col("digest").alias("_digest"), "refers_to").distinct())
+    same = F.col("page_id").eqNullSafe(F.col("_id")) & (F.col("digest") == F.col("_digest"))
+    return rows.join(revisits, same, "left").select("page_id", "url", "html", "refers_to")
 
 
 def write_archives(pages: DataFrame, folder: str, date: str, least_bytes: int = 0) -> DataFrame:
