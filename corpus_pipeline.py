@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from demandlens.llm import quality
 from demandlens.llm.decontamination import benchmark_overlap
 from demandlens.llm.jobs import GOOD_QUALITY, is_contaminated, is_held_out
-from demandlens.llm.keys import row_key
+from demandlens.llm.keys import KEYS, row_keys
 from demandlens.llm.packing import pack_documents
 from demandlens.llm.simhash import near_duplicates
 from demandlens.llm.suffixes import remove_repeats
@@ -24,32 +24,42 @@ from demandlens.session import shared_root
 from demandlens.sources.tables import read_table
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """The name, longer if the documents have such a column."""
+    return _unused(docs, f"_{name}") if name in docs.columns else name
+
+
+def _rows_with(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Documents joined with the keys of some, as whole rows beside their keys."""
+    return docs.select(*row_keys("doc_id", "text"), F.struct("*").alias("row")).join(keys, KEYS, how)
+
+
 def good_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the
     labelled rows of the corpus as it stands in ``tables``."""
     model = quality.train(read_table(spark, tables, "documents"), read_table(spark, tables, "labels").filter(~is_held_out()))
-    return quality.with_quality(docs, model, score_col="_quality").filter(F.col("_quality") >= GOOD_QUALITY).select(*docs.columns)
+    score = _unused(docs, "quality")
+    return quality.with_quality(docs, model, score_col=score).filter(F.col(score) >= GOOD_QUALITY).select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, once;
-    documents without an id stay."""
-    groups = near_duplicates(docs)
-    kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.filter("doc_id IS NULL")).select(*docs.columns)
+    """One document of each near-duplicate group, the one with the smallest id;
+    one without an id stays only if its group has no other."""
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *KEYS)).alias("first")
+    kept = near_duplicates(docs).groupBy("component").agg(first).select(*(F.col(f"first.{c}").alias(c) for c in KEYS))
+    return _rows_with(docs, kept, "left_semi").dropDuplicates(KEYS).select("row.*")
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """All documents without their repeated passages, with whole characters."""
-    return remove_repeats(docs, spans_col="_removed").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    cut = remove_repeats(docs, spans_col=_unused(docs, "removed"))
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents in which benchmark passages are less than a twentieth."""
-    found = benchmark_overlap(docs, read_table(spark, tables, "benchmark")).filter(is_contaminated()).select("key").distinct()
-    return docs.withColumn("_key", row_key("doc_id", "text")).join(
-        found.withColumnRenamed("key", "_key"), "_key", "left_anti").select(*docs.columns)
+    found = benchmark_overlap(docs, read_table(spark, tables, "benchmark")).filter(is_contaminated()).select(*KEYS).distinct()
+    return _rows_with(docs, found, "left_anti").select("row.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
