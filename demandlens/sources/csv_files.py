@@ -8,7 +8,6 @@ column names, and the values are cleaned exactly like uploaded files.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from functools import reduce
 from urllib.parse import unquote
 
@@ -30,6 +29,19 @@ def normalize_header_names(df: DataFrame, mapping: dict[str, str] = HEADER_FIELD
     return df.toDF(*trimmed).withColumnsRenamed({k: v for k, v in mapping.items() if k in trimmed})
 
 
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files of ``path`` in groups with the same first line.
+
+    One job looks at the first block of every file, however many there are, and
+    only one row per different header comes back. Files without a line are left out.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("place"), "value")  # the place rises along a file
+    heads = lines.where("start = 0").groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    return [[unquote(file) for file in row.files] for row in heads.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).collect()]
+
+
 def read_orders_csv(spark: SparkSession, path: str, encoding: str = CHARSET) -> DataFrame:
     """Raw text columns of CSV order-line files (a file, folder or glob).
 
@@ -43,11 +55,8 @@ def read_orders_csv(spark: SparkSession, path: str, encoding: str = CHARSET) ->
     enable_job_settings(spark)
     reader = (spark.read.option("header", "true").option("encoding", encoding).option("escape", '"')
               .option("inferSchema", "false"))
-    alike = defaultdict(list)
-    for file in map(unquote, reader.csv(path).inputFiles()):
-        alike[tuple(reader.csv(file).columns)].append(file)
     parts = [normalize_header_names(reader.csv(files)).withColumn("source_file", F.input_file_name())
-             for files in list(alike.values()) or [[path]]]
+             for files in files_by_header(spark, path) or [[path]]]
     return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), parts)
 
 
