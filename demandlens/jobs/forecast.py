@@ -9,6 +9,7 @@ their scores measure real accuracy.
 from __future__ import annotations
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from demandlens.operators import backtest as bt
 from demandlens.operators import features as feat
 from demandlens.operators import models
 from demandlens.operators.metrics import holdout_scores
+from demandlens.operators.windows import series_window
 from demandlens.session import cut_lineage, work_folder
 
 K = MODEL_KEYS
@@ -145,3 +147,41 @@ def forecast_backtest(spark: SparkSession, tables: str) -> DataFrame:
     errors = cut_lineage(bt.backtest_errors(simple.join(bt.recursive_forecasts(series, K, CUTOFFS, 12), [*K, "cutoff", "month"], "left"), K))
     bt.chosen_methods(errors, K).write.mode("overwrite").parquet(work_folder(spark, "chosen_methods", tables))
     return errors
+
+
+def forecast_accuracy_by_option(spark: SparkSession, tables: str) -> DataFrame:
+    """Holdout and recursive errors per model for each of the three feature options.
+
+    Every option has the log of the predicted value, so only the recursive
+    errors, which need no option, measure accuracy.
+    """
+    series = model_series(spark, tables)
+    ft = cut_lineage(feat.feature_table(series, K, TEST_SIZE))
+
+    def holdout(option: str) -> DataFrame:
+        columns = feat.FEATURE_OPTIONS[option]
+        assembler, model = models.fit_pooled(_train(ft), columns, "value")
+        preds = models.predict_rows(assembler, model, _test(ft).select(*K, "month", *columns), columns, "pred")
+        scored = ft.select(*K, "month", "value", "split").join(preds.select(*K, "month", "pred"), [*K, "month"], "left")
+        return holdout_scores(scored, K).select(*K, F.lit(option).alias("feature_option"), "scale", F.col("mae").alias("holdout_mae"), F.col("mase").alias("holdout_mase"))
+
+    def recursive() -> DataFrame:
+        scored = ft.select(*K, "month", "value", "split").join(recursive_forecast(spark, tables, series).select(*K, "month", "pred"), [*K, "month"], "left")
+        return holdout_scores(scored, K).select(*K, F.col("mae").alias("recursive_mae"), F.col("mase").alias("recursive_mase"))
+
+    recursive_scores, *options = models.side_by_side(spark, [recursive, *(partial(holdout, option) for option in feat.FEATURE_OPTIONS)])
+    return reduce(DataFrame.unionByName, options).join(recursive_scores, K)
+
+
+def future_demand_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """The 24 months after the data ends for every model and capacity pair.
+
+    Every known month is a training month; predictions feed the next ones.
+    """
+    keys = ["model", "capacity"]
+    known = model_series(spark, tables, keys).withColumns({"t": F.row_number().over(series_window(keys)) - 1, "split": F.lit("train")})
+    model = models.fit_gbt(models.lag_training_rows(known, keys))
+    path = work_folder(spark, "future_demand_forecast", tables)
+    models.recursive_forecast(model, models.lag_seeds(known, keys), keys, TEST_SIZE).select(
+        *keys, "month", "step", F.col("pred").alias("forecast")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -184,3 +184,10 @@ def request_forecast_scores(spark: SparkSession, tables: str) -> DataFrame:
     valid = cut_lineage(valid_requests(spark, tables))
     scored, _, ft = rp.forecast_parts(_shared_series(spark, tables, valid), valid)
     return rp.forecast_scores(ft, scored).select("request_id", "mae", "scale", "mase")
+
+
+def request_forecast_chart(spark: SparkSession, tables: str) -> DataFrame:
+    """Chart rows of each valid request: training, test, test prediction and forecast, unrounded."""
+    valid = cut_lineage(valid_requests(spark, tables))
+    scored, future, ft = rp.forecast_parts(_shared_series(spark, tables, valid), valid)
+    return rp.forecast_chart(ft, scored, future)

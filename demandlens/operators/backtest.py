@@ -9,10 +9,9 @@ at every month, and each predicted month is joined with those of its cut-off.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,10 +64,7 @@ def simple_forecasts(series: DataFrame, keys: Sequence[str], cutoffs: Sequence[d
 
 def recursive_forecasts(series: DataFrame, keys: Sequence[str], cutoffs: Sequence[date], horizon: int) -> DataFrame:
     """Predictions of a pooled boosted-tree model of each cut-off, fitted on the
-    months up to it, each prediction feeding the next.
-
-    A fit is a long chain of small jobs, so the cut-offs are fitted side by side.
-    """
+    months up to it, each prediction feeding the next."""
     placed = series.withColumn("t", F.row_number().over(series_window(keys)) - 1)
 
     def fit_and_predict(cutoff: date) -> DataFrame:
@@ -77,11 +73,7 @@ def recursive_forecasts(series: DataFrame, keys: Sequence[str], cutoffs: Sequenc
         return models.recursive_forecast(model, models.lag_seeds(known, keys), keys, horizon).select(
             *keys, F.lit(cutoff).alias("cutoff"), "month", F.col("pred").alias("recursive"))
 
-    with ThreadPoolExecutor(len(cutoffs)) as pool:
-        first, *others = pool.map(inheritable_thread_target(series.sparkSession)(fit_and_predict), cutoffs)
-    for other in others:
-        first = first.unionByName(other)
-    return first
+    return reduce(DataFrame.unionByName, models.side_by_side(series.sparkSession, [partial(fit_and_predict, cutoff) for cutoff in cutoffs]))
 
 
 def backtest_errors(predicted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,14 +10,16 @@ short series.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
+from pyspark import inheritable_thread_target
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandlens.operators.boosting import BoostedTrees
@@ -63,6 +65,13 @@ def fit_gbt(data: DataFrame, **overrides):
     return gbt(**overrides).fit(sized_for_training(data.select("features", "label")))
 
 
+def side_by_side(spark: SparkSession, tasks: Sequence[Callable[[], DataFrame]]) -> list[DataFrame]:
+    """Results of tasks that each fit a model. A fit is a long chain of small
+    jobs, so several at once fill the cluster better than one after another."""
+    with ThreadPoolExecutor(len(tasks)) as pool:
+        return [done.result() for done in [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]]
+
+
 def fit_pooled(train: DataFrame, features: Sequence[str], label: str, **overrides):
     """One model over the training rows of all series (rows with nulls skipped)."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from demandlens.jobs import forecast
+from demandlens.jobs import forecast, requests
 from demandlens.jobs.base import model_series
 from demandlens.operators import models
 from demandlens.session import cut_lineage, work_folder
@@ -58,3 +58,32 @@ def test_backtest_chooses_a_method_per_model(spark, data_dir, demand):
     models_found = demand.select("model").distinct().count()
     assert errors.count() == 6 * models_found and errors.where("recursive_mae IS NULL OR best IS NULL").count() == 0
     assert spark.read.parquet(work_folder(spark, "chosen_methods", tables)).count() == models_found
+
+
+def test_accuracy_by_option(spark, data_dir, demand):
+    tables = str(data_dir / "sf0.001")
+    rows = forecast.forecast_accuracy_by_option(spark, tables).collect()
+    assert len(rows) == 3 * demand.select("model").distinct().count()
+    assert len({(r.model, r.recursive_mae) for r in rows}) == len(rows) / 3
+    forecast.holdout_forecast(spark, tables)
+    written = {r.model: r.mae for r in spark.read.parquet(work_folder(spark, "holdout_scores", tables)).collect()}
+    assert {r.model: r.holdout_mae for r in rows if r.feature_option == "option1"} == pytest.approx(written)
+
+
+def test_the_future_of_every_pair(spark, data_dir):
+    tables = str(data_dir / "sf0.001")
+    rows = forecast.future_demand_forecast(spark, tables).collect()
+    pairs = model_series(spark, tables, ["model", "capacity"]).select("model", "capacity").distinct().count()
+    assert len(rows) == 24 * pairs and {(r.step, r.month) for r in rows} == set(enumerate(NEXT_YEARS, 1))
+    assert all(abs(r.forecast) < float("inf") for r in rows)
+
+
+def test_request_charts_hold_the_series(spark, data_dir):
+    tables = str(data_dir / "sf0.001")
+    chart = cut_lineage(requests.request_forecast_chart(spark, tables))
+    series = requests.request_demand_series(spark, tables)
+    known = chart.where("kind IN ('train', 'test')").select("request_id", "month", "value")
+    assert known.count() == series.count() and known.exceptAll(series.select(*known.columns)).count() == 0
+    parts = {(r.request_id, r.kind): r["count"] for r in chart.groupBy("request_id", "kind").count().collect()}
+    for request in requests.valid_requests(spark, tables).collect():
+        assert {parts[request.request_id, kind] for kind in ("test", "test_pred", "forecast")} == {request.test_size}

@@ -3,12 +3,12 @@ smallest tables and on the copy with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from demandlens.jobs import lines, lines_sql, requests, requests_sql, series, series_sql
+from demandlens.jobs import lines, lines_sql, orders, orders_sql, requests, requests_sql, series, series_sql
 from tests.sqlcheck import differences, duck
 
 CASES = {
     name: (getattr(module, name), getattr(sql_module, name.upper() + "_SQL"))
-    for module, sql_module in [(lines, lines_sql), (series, series_sql), (requests, requests_sql)]
+    for module, sql_module in [(lines, lines_sql), (series, series_sql), (requests, requests_sql), (orders, orders_sql)]
     for name in dir(module)
     if hasattr(sql_module, name.upper() + "_SQL") and callable(getattr(module, name))
 }
