@@ -57,8 +57,8 @@ def test_repeated_passages_go(spark, tables, texts):
     passage = texts[0][0][:400]
     rows = [(1, f"One. {passage} Two."), (2, f"Three. {passage} Four."), (None, None), (42, "short"), (42, "other")]
     got = kept(pipeline.without_repeats, spark, rows, tables)
-    # What stands around the passage in both texts is repeated too.
-    assert got == sorted([(1, "OneTwo."), (2, "ThreeFour."), (None, ""), (42, "short"), (42, "other")], key=str)
+    # What stands around the passage in both texts, the "e" before it included, is repeated too.
+    assert got == sorted([(1, "OnTwo."), (2, "ThreFour."), (None, ""), (42, "short"), (42, "other")], key=str)
 
 
 def test_benchmark_passages_go(spark, tables, texts):
