@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from demandlens.functions.text import ATTRIBUTES
 from demandlens.jobs.base import cleaned
+from demandlens.operators.choice import best_forecasts
 from demandlens.plans import reports as rp
 from demandlens.plans import requests as rq
 from demandlens.session import cut_lineage, path_exists, work_folder
+from demandlens.sources.results import write_partitioned
 from demandlens.sources.tables import read_table, table_state
 
 REPORT_COLUMNS = ["request_id", "valid", "reason", "start_date", "end_date", "model", "capacity", "poles",
@@ -191,3 +193,11 @@ def request_forecast_chart(spark: SparkSession, tables: str) -> DataFrame:
     valid = cut_lineage(valid_requests(spark, tables))
     scored, future, ft = rp.forecast_parts(_shared_series(spark, tables, valid), valid)
     return rp.forecast_chart(ft, scored, future)
+
+
+def request_best_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Months after each valid request's series, by the method that predicted its
+    held-out months best; one result folder per request."""
+    valid = cut_lineage(valid_requests(spark, tables))
+    series = _series(spark, tables, valid).join(valid.select("request_id", "test_size"), "request_id")
+    return write_partitioned(best_forecasts(series, ["request_id"], "test_size"), work_folder(spark, "request_best_forecast", tables), ["request_id"])
