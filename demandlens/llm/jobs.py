@@ -99,8 +99,7 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 def licence_findings(spark: SparkSession, tables: str) -> DataFrame:
     """Licence families that each document's notices name."""
-    docs = read_table(spark, tables, "documents")
-    found = licences.licence_notices(docs, licences.train(docs))
+    found = licences.licence_notices(read_table(spark, tables, "documents"), licences.train())
     return found.select("doc_id", F.size("notices").alias("n_notices"),
                         F.array_sort(F.array_distinct("notices.family")).alias("families"), "notices")
 

@@ -97,13 +97,59 @@ NAMES = {
     "Zlib": ["Zlib", "zlib libpng"],
 }
 
-# Sentences that sound alike and name no family.
+# How short notices name a licence.
+PHRASES = [
+    "{}", "{} License", "The {} License", "License: {}", "license = \"{}\"", "Licence {}", "SPDX-License-Identifier: {}",
+    "Licensed under {}.", "Licensed under the {} license.", "Released under the {} License.", "This project is licensed under the terms of the {} license.",
+    "This work is licensed under {}, see its page.", "Distributed under the {} license, see the LICENSE file for details.",
+    "The code is available under the {} license.", "Published under {}.", "Provided under the {} licence.", "It may be used under the {} license.",
+    "You can use this tool freely under the {} license.", "{} licensed",
+]
+VERSIONS = ["", "", " 2.0", " 3.0", " v3", " 4.0", " version 2", " 1.1", " 3 Clause", "-only", " or later"]
+# Two licences in one notice.
+PAIRS = ["{} and {}", "{} or {}", "{} OR {}", "both the {} and {}", "either {} or {}", "{} / {}"]
+
+# Notices that name no family.
+UNNAMED = [
+    "Released under a permissive license.", "Licensed under the terms of the agreement.", "Published under a commercial license.",
+    "Licensed under the license that comes with it.", "This software is licensed under the terms of our own license.",
+    "Distributed under a proprietary license.", "The data may be used under the terms of the license agreement.",
+]
+
+# Sentences that sound alike and are no notices.
 OTHER = [
     "All rights reserved.",
     "See the license file for details.",
     "This software is provided as is, without warranty of any kind.",
-    "Released under a permissive license.",
     "The license may be changed without notice.",
-    "Licensed under the terms of the agreement.",
     "Published under version 2.0 of the terms.",
+    "Drivers who are licensed can rent a car here.",
+    "Anyone licensed under the age of 25 has to pay a fee.",
+    "He lost his driving license after the accident.",
+    "Her license was suspended for a year.",
+    "The restaurant has a license to sell beer and wine.",
+    "You need a fishing license to use this lake.",
+    "Licensed doctors and nurses work in the clinic.",
+    "He was released under pressure from his friends.",
+    "She was released from prison under strict conditions.",
+    "The film was released under a new title in March.",
+    "It was published under the name of his wife.",
+    "The book was published under the title of the first story.",
+    "Food was distributed under the supervision of the army.",
+    "The drug is available under several names.",
+    "Tickets are available under the number below.",
+    "The room is provided under the roof of the main house.",
+    "Permission to enter the building is granted by the office.",
+    "The program is free and open to any person from the city.",
+    "This is the work of many people, and it is free for all of them.",
+    "You can change the terms at any time in the general part of the page.",
+    "The public may use the library and its software on any day of the week.",
+    "In the first version of the story the author is the one to blame.",
+    "We use this code for the following conditions and with other forms of the source.",
+]
+# Sentences that use a licence's name for something else.
+MENTIONS = [
+    "She studied at {} for four years.", "The new {} version was announced today.", "{} is a company with many people.",
+    "We talked about {} last week.", "He works for {} in the city.", "The {} project has its own office.", "A {} helicopter landed near the house.",
+    "Many people like {} because it is old.",
 ]

@@ -1,22 +1,22 @@
-"""Find licence notices in documents and name their family.
-
-Every paragraph (a line of text) is classified by a softmax regression on
-hashed words and word pairs. It is trained on usual notice wordings, with words
-left out at random, against paragraphs of the corpus as the unknown class. How
-sure a prediction must be is calibrated on corpus paragraphs that training did
-not see. A prediction counts only if the paragraph also shares enough word pairs
-with one of the family's wordings.
-
-Short notices have too few words for that ("License: GPLv3", "MIT"). They are
-read by licence names, which follow a phrase like "licensed under" or "License:"
-or make up a whole short paragraph. What reads like a notice but belongs to no
-known family is reported as unknown.
+"""Find licence notices in documents and name their families.
+
+A paragraph is a line of text. Its sentences are classified by a softmax
+regression on hashed words and word pairs, whose classes are the licence
+families, notices of no known family, and text that is no notice. The model is
+fitted on usual wordings of notices, on short forms made from licence names, and
+on sentences that sound alike. How sure it has to be is calibrated on sentences
+of the last kind that training did not see.
+
+A predicted family counts only if a template confirms it: the sentence holds one
+of the family's names, or enough word pairs of one of its wordings. A notice with
+no confirmed family is reported as unknown.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -25,188 +25,205 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandlens.llm.decontamination import WordScan
-from demandlens.llm.licence_texts import NAMES, NOTICES, OTHER
+from demandlens.llm.licence_texts import MENTIONS, NAMES, NOTICES, OTHER, PAIRS, PHRASES, UNNAMED, VERSIONS
 from demandlens.llm.textscan import pieces
 from demandlens.llm.training import logistic_regression
 from demandlens.llm.workers import prepare_workers
 
 FEATURES = 1 << 16
-# Texts whose paragraphs stand for the unknown class, and paragraphs used of each.
-UNKNOWN_TEXTS = 1000
-PARAGRAPHS_OF_EACH = 6
-# Copies of each wording with words left out.
-VARIANTS = 40
-# Share of unknown paragraphs that may be taken for a notice before wordings are compared.
-MISTAKEN = 0.002
+# Words of a sentence that are classified together; a longer one is read in overlapping parts.
+PART_WORDS = 16
+# Copies of each wording with words left out, and notices made of two names.
+VARIANTS = 12
+DOUBLE_NOTICES = 1000
+# Share of other sentences that may be taken for a notice before templates are compared.
+MISTAKEN = 0.01
+# Least probability of a family beside others in one notice.
+BESIDE = 0.1
 # Word pairs shared with a wording, as a part of the shorter of the two.
 CONFIRMED = 0.6
-# Unknown comes first.
-FAMILIES = ["unknown", *NOTICES]
-# Words of a paragraph that can be a licence name alone, and words read after a phrase.
-SHORT = 12
-WORD = re.compile(rb"[a-z0-9\x80-\xff]+")
-LICENCE = re.compile(rb"licen[sc]e")
-# Phrases that a licence's name follows; both are searched in lower case.
-PHRASE = re.compile(rb"\b(?:licen[sc]ed|released|distributed|available|published|provided) under\b"
-                    rb"|^[^a-z\n]{0,20}(?:spdx-)?licen[sc]e(?:-identifier)?[\"']?[ \t]*[:=]", re.MULTILINE)
-# Words around names that tell no family.
-FILLING = re.compile(rb"(?:the|an?|this|is|are|of|terms|and|or|either|any|later|only|version|clause|international|universal|licen[sc]e[ds]?"
-                     rb"|spdx|identifier|under|released|distributed|available|published|project|software|code|program|work|v?\d+)")
+NO_NOTICE, UNKNOWN = 0, 1
+CLASSES = ["", "unknown", *NOTICES]
+LICENCE = re.compile(rb"licen[sc]e|spdx", re.IGNORECASE)
+# A name alone needs its capitals: "mit" and "Boost" are also common words.
+SPELLED_AS_NAME = re.compile(rb"[A-Z]{2}|[A-Z].*\d")
 
 
-def telling(text: bytes) -> list[bytes]:
-    """The first words of a lower-case text, without those that tell no family."""
-    return [w for w in WORD.findall(text)[:SHORT] if not FILLING.fullmatch(w)]
+class LicenceModel(NamedTuple):
+    weights: np.ndarray  # classes by features
+    bias: np.ndarray
+    least: float  # probability from which a sentence is a notice
 
 
-NAMED = {tuple(telling(name.lower().encode())): family for family, names in NAMES.items() for name in names}
-LONGEST_NAME = max(map(len, NAMED))
+def scan_texts(texts: list[str]) -> WordScan:
+    raw = [t.encode() for t in texts]
+    return WordScan(np.frombuffer(b"".join(raw), np.uint8), np.r_[0, np.cumsum([len(t) for t in raw])])
 
 
-def named_families(words: list[bytes]) -> tuple[list[str], int]:
-    """Families whose names the words begin with, and how many words these take."""
-    found, at = [], 0
-    while at < len(words):
-        size = next((n for n in range(min(LONGEST_NAME, len(words) - at), 0, -1) if tuple(words[at:at + n]) in NAMED), 0)
-        if not size:
-            break
-        found.append(NAMED[tuple(words[at:at + size])])
-        at += size
-    return list(dict.fromkeys(found)), at
-
-
-def short_notices(data: np.ndarray, offsets: np.ndarray, borders: np.ndarray, scan: WordScan) -> dict[int, list[str]]:
-    """Families named in paragraphs, by paragraph; unknown for a notice that names none."""
-    raw, found = data.tobytes(), {}
-    lowered = raw.lower()
-    for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
-        text = lowered[start:end]
-        for phrase in PHRASE.finditer(text):
-            i = int(np.searchsorted(borders, start + phrase.end() - 1, "right")) - 1
-            after = text[phrase.end():min(int(borders[i + 1]) - start, phrase.end() + 300)]
-            families = named_families(telling(after))[0]
-            if families or LICENCE.search(phrase[0]) or LICENCE.search(b" ".join(WORD.findall(after)[:SHORT])):
-                found[i] = [*found.get(i, []), *(families or ["unknown"])]
-    heads = scan_texts([b" ".join(name).decode() for name in NAMED]).hashes
-    holding = np.searchsorted(scan.first, np.flatnonzero(np.isin(scan.hashes, heads)), "right") - 1
-    for i in np.unique(holding[scan.counts[holding] <= SHORT]).tolist():
-        own = raw[borders[i]:borders[i + 1]]
-        words = telling(own.lower())
-        families, used = named_families(words)
-        # Without the word licence, a name needs its capitals: "mit" and "Boost" are also common words.
-        if families and used == len(words) and (LICENCE.search(own.lower()) or re.search(rb"[A-Z]{2}|[A-Z].*\d", own)):
-            found[i] = [*found.get(i, []), *families]
-    return {i: [f for f in dict.fromkeys(families) if f != "unknown"] or ["unknown"] for i, families in found.items()}
+def features(scan: WordScan) -> list[tuple[np.ndarray, np.ndarray]]:
+    """First word and feature of each word and of each pair of words."""
+    return [(place, (hashes >> np.uint64(48)).astype(np.int64)) for place, hashes in map(scan.shingles, (1, 2))]
 
 
-class LicenceModel(NamedTuple):
-    weights: np.ndarray  # features by families
-    bias: np.ndarray
-    least: float  # probability from which a prediction counts
+def parts(scan: WordScan) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sentence, first word and end of the parts of all sentences that have words."""
+    many = np.maximum(-(-scan.counts // (PART_WORDS // 2)) - 1, scan.counts > 0)
+    sentence = np.repeat(np.arange(len(many)), many)
+    part = np.arange(len(sentence)) - np.repeat(np.cumsum(many) - many, many)
+    first = scan.first[sentence] + part * (PART_WORDS // 2)
+    return sentence, first, np.minimum(first + PART_WORDS, scan.first[sentence + 1])
 
 
-def paragraph_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Borders of all lines of texts laid end to end."""
-    return np.unique(np.r_[offsets, np.flatnonzero(data == 10) + 1])
+def probabilities(scan: WordScan, first: np.ndarray, end: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Probability of each class for each stretch of words."""
+    found, scores = features(scan), np.empty((len(first), len(bias)))
+    borders = np.stack([first, end], 1).ravel()
+    for c, own in enumerate(weights):
+        by_word = np.zeros(len(scan.starts) + 1, np.float32)
+        for place, feature in found:
+            by_word[place] += own[feature]
+        scores[:, c] = np.add.reduceat(by_word, borders)[::2] if len(first) else 0
+    scores = scores / np.sqrt(np.maximum(2 * (end - first) - 1, 1))[:, None] + bias
+    scores = np.exp(scores - scores.max(1, keepdims=True))
+    return scores / scores.sum(1, keepdims=True)
 
 
-def word_features(scan: WordScan) -> tuple[np.ndarray, np.ndarray]:
-    """Paragraph and feature of each word and each pair of words."""
-    found = [scan.shingles(size) for size in (1, 2)]
-    place = np.concatenate([p for p, _ in found])
-    return np.searchsorted(scan.first, place, "right") - 1, (np.concatenate([h for _, h in found]) >> np.uint64(48)).astype(np.int64)
+@cache
+def templates() -> tuple[dict[tuple[bytes, ...], str], dict[str, list[set]]]:
+    """Families by the words of their names, and word pairs of each family's wordings."""
+    names = [(name, family) for family, own in NAMES.items() for name in own]
+    scan = scan_texts([name for name, _ in names])
+    named = {tuple(scan.join(scan.first[i], scan.first[i + 1])): family for i, (_, family) in enumerate(names)}
+    wordings = {}
+    for family, texts in NOTICES.items():
+        scan = scan_texts(texts)
+        wordings[family] = [pairs_of(scan.join(scan.first[i], scan.first[i + 1])) for i in range(len(texts))]
+    return named, wordings
 
 
 def pairs_of(words: list[bytes]) -> set[tuple[bytes, bytes]]:
     return set(zip(words, words[1:]))
 
 
-def scan_texts(texts: list[str]) -> WordScan:
-    raw = [t.encode() for t in texts]
-    return WordScan(np.frombuffer(b"".join(raw), np.uint8), np.r_[0, np.cumsum([len(t) for t in raw])])
-
-
-def wordings() -> dict[str, list[set]]:
-    """Word pairs of each wording, by family."""
-    out = {}
-    for family, texts in NOTICES.items():
-        scan = scan_texts(texts)
-        out[family] = [pairs_of(scan.join(scan.first[i], scan.first[i + 1])) for i in range(len(texts))]
-    return out
+def families_named(words: list[bytes]) -> list[str]:
+    """Families whose names stand among the words, in their order; of names within
+    names the longest counts."""
+    named, found, at = templates()[0], [], 0
+    longest = max(map(len, named))
+    while at < len(words):
+        size = next((n for n in range(min(longest, len(words) - at), 0, -1) if tuple(words[at:at + n]) in named), 0)
+        if size:
+            found.append(named[tuple(words[at:at + size])])
+        at += max(size, 1)
+    return list(dict.fromkeys(found))
 
 
-def likeness(words: list[bytes], known: list[set]) -> float:
-    """Best share of word pairs in common with one of the wordings."""
+def likeness(words: list[bytes], family: str) -> float:
+    """Best share of word pairs in common with one of the family's wordings."""
     own = pairs_of(words)
-    return max((len(own & pairs) / max(1, min(len(own), len(pairs))) for pairs in known), default=0.0)
+    return max((len(own & pairs) / max(1, min(len(own), len(pairs))) for pairs in templates()[1].get(family, [])), default=0.0)
+
+
+def training_texts(rng: np.random.Generator) -> tuple[list[str], np.ndarray]:
+    """Notices and other sentences with the share of each class in them."""
+    texts, shares = [], []
+
+    def add(text: str, *classes: str) -> None:
+        texts.append(text)
+        shares.append(sum(np.eye(len(CLASSES))[CLASSES.index(c)] for c in classes) / len(classes))
+
+    def with_words_left_out(text: str, part: float) -> str:
+        words = np.array(text.split(), object)
+        return " ".join(words[rng.random(len(words)) >= part])
+
+    def name_of(family: str) -> str:
+        return rng.choice(NAMES[family]) + rng.choice(VERSIONS)
+
+    families = list(NAMES)
+    for family, names in NAMES.items():
+        for name in names:
+            for phrase in PHRASES:
+                add(phrase.format(name + rng.choice(VERSIONS)), family)
+        for mention in MENTIONS:
+            add(mention.format(names[0]), "")
+    for _ in range(DOUBLE_NOTICES):
+        one, other = rng.choice(families, 2, replace=False)
+        add(rng.choice(PHRASES).format(rng.choice(PAIRS).format(name_of(one), name_of(other))), one, other)
+    for _ in range(20):
+        for phrase in PHRASES[3:]:
+            invented = "".join(rng.choice(list("abcdefghijklmnoprstuvwz"), rng.integers(3, 10)))
+            add(phrase.format(invented + rng.choice(VERSIONS)), "unknown")
+    for i in range(VARIANTS):
+        for kind, own in [*NOTICES.items(), ("unknown", UNNAMED), *[("", OTHER)] * 4]:
+            for text in own:
+                add(with_words_left_out(text, 0.1 * (i % 3)), kind)
+    return texts, np.array(shares)
+
+
+@cache
+def train() -> LicenceModel:
+    """Fit the classifier; it depends on the wordings alone, so once a session."""
+    rng = np.random.default_rng(7)
+    texts, shares = training_texts(rng)
+    scan = scan_texts(texts)
+    found = features(scan)
+    row = np.searchsorted(scan.first, np.concatenate([place for place, _ in found]), "right") - 1
+    used, feature = np.unique(np.concatenate([f for _, f in found]), return_inverse=True)
+    # Every sixth sentence that is no notice is kept from training, to set the threshold.
+    numbers = {text: i for i, text in enumerate(OTHER)}
+    seen = np.array([numbers.get(text, 1) % 6 != 0 for text in texts])
+    inside, rows = seen[row], np.cumsum(seen) - 1
+    scale = 1 / np.sqrt(np.maximum(2 * scan.counts - 1, 1))
+    own, bias = logistic_regression(rows[row[inside]], feature[inside], scale[row[inside]], shares[seen], len(used), ridge=1e-5, steps=150)
+    weights = np.zeros((len(CLASSES), FEATURES), np.float32)
+    weights[:, used] = own.T
+    mistaken = 1 - probabilities(scan, scan.first[:-1][~seen], scan.first[1:][~seen], weights, bias)[:, NO_NOTICE]
+    return LicenceModel(weights, bias, float(np.clip(np.quantile(mistaken, 1 - MISTAKEN), 0.5, 0.9)))
 
 
-def probabilities(scan: WordScan, weights: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """Probability of each family for each paragraph."""
-    count = len(scan.counts)
-    row, feature = word_features(scan)
-    used = weights[feature].any(axis=1) if len(feature) else np.zeros(0, bool)
-    row, feature = row[used], feature[used]
-    scale = 1 / np.sqrt(np.maximum(2 * scan.counts - 1, 1))
-    scores = np.stack([np.bincount(row, weights[feature, c], count) * scale for c in range(len(bias))], 1) + bias
-    scores = np.exp(scores - scores.max(1, keepdims=True))
-    return scores / scores.sum(1, keepdims=True)
+def confirmed(words: list[bytes], raw: bytes, sure: np.ndarray) -> list[int]:
+    """Classes that a predicted notice is of: families that it names, or else the
+    likeliest one whose wording it has."""
+    says_licence = LICENCE.search(raw)
+    likely = [c for c in range(UNKNOWN + 1, len(CLASSES)) if sure[c] >= BESIDE]
+    named = [c for c in map(CLASSES.index, families_named(words)) if c in likely]
+    if named and not says_licence and not SPELLED_AS_NAME.search(raw):
+        return []
+    worded = [c for c in likely if len(words) > 4 and likeness(words, CLASSES[c]) >= CONFIRMED]
+    return named or ([max(worded, key=lambda c: sure[c])] if worded else [UNKNOWN] if says_licence else [])
 
 
-def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LicenceModel:
-    """Fit on the known wordings and on paragraphs of UNKNOWN_TEXTS texts of the
-    corpus, picked by a hash of the id."""
-    rng, known = np.random.default_rng(7), wordings()
-    ids = docs.select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(UNKNOWN_TEXTS)
-    paragraphs = F.filter(F.split(text_col, "\n"), lambda p: F.length(F.trim(p)) > 0)
-    sample = docs.join(F.broadcast(ids.distinct()), id_col).select(F.slice(paragraphs, 1, PARAGRAPHS_OF_EACH).alias("some"))
-    unknown = sorted({p for row in sample.collect() for p in row.some or []})
-    scan = scan_texts(unknown)
-    every = [pairs for family in known.values() for pairs in family]
-    unknown = [p for i, p in enumerate(unknown) if likeness(scan.join(scan.first[i], scan.first[i + 1]), every) < CONFIRMED]
-    rng.shuffle(unknown)
-    half = len(unknown) // 2
-
-    texts, target = [*unknown[:half], *OTHER * VARIANTS], [0] * (half + len(OTHER) * VARIANTS)
-    for family, own in NOTICES.items():
-        for text in own:
-            words = np.array(text.split(), object)
-            for i in range(VARIANTS):
-                kept = words[rng.random(len(words)) > 0.1 * (i % 3)]
-                texts.append(" ".join(kept))
-                target.append(FAMILIES.index(family))
-    scan = scan_texts(texts)
-    row, feature = word_features(scan)
-    scale = 1 / np.sqrt(np.maximum(2 * scan.counts - 1, 1))
-    weights, bias = logistic_regression(row, feature, scale[row], np.eye(len(FAMILIES))[target], FEATURES, ridge=1e-5, steps=150)
-    weights = weights.astype(np.float32)
-    unseen = probabilities(scan_texts(unknown[half:]), weights, bias)[:, 1:].max(1, initial=0)
-    return LicenceModel(weights, bias, max(0.5, float(np.quantile(unseen, 1 - MISTAKEN))) if len(unseen) else 0.5)
+def sentence_borders(data: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """Borders of lines, and of sentences within them."""
+    stop = np.isin(data[:-1], np.frombuffer(b".!?", np.uint8)) & np.isin(data[1:], np.frombuffer(b" \t", np.uint8))
+    return np.union1d(lines, np.flatnonzero(stop) + 1)
 
 
 def _find(model):
     kind = pa.list_(pa.struct([("family", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("probability", pa.float64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, (weights, bias, least) = wordings(), model.value
+        weights, bias, least = model.value
         for batch in batches:
             for begin, end, data, offsets in pieces(batch.column(1)):
-                borders = paragraph_offsets(data, offsets)
+                lines = np.unique(np.r_[offsets, np.flatnonzero(data == 10) + 1])
+                borders = sentence_borders(data, lines)
                 scan = WordScan(data, borders)
-                sure = probabilities(scan, weights, bias)
-                best = sure[:, 1:].argmax(1) + 1
+                sentence, first, stop = parts(scan)
+                sure = probabilities(scan, first, stop, weights, bias)
+                notices: dict[int, dict[int, float]] = {}
+                for i in np.flatnonzero(1 - sure[:, NO_NOTICE] >= least).tolist():
+                    raw = data[scan.starts[first[i]]:scan.ends[stop[i] - 1]].tobytes()
+                    line = int(np.searchsorted(lines, borders[sentence[i]], "right")) - 1
+                    for c in confirmed(scan.join(first[i], stop[i]), raw, sure[i]):
+                        known = notices.setdefault(line, {})
+                        known[c] = max(known.get(c, 0.0), float(sure[i, c]))
                 found: list[list] = [[] for _ in range(end - begin)]
-                notices = short_notices(data, offsets, borders, scan)
-                for i in np.flatnonzero(sure[np.arange(len(best)), best] >= least).tolist():
-                    family, words = FAMILIES[best[i]], scan.join(scan.first[i], scan.first[i + 1])
-                    if notices.get(i, ["unknown"]) != ["unknown"]:
-                        continue
-                    if likeness(words, known[family]) >= CONFIRMED:
-                        notices[i] = [family]
-                for i, families in sorted(notices.items()):
-                    text = int(np.searchsorted(offsets, borders[i], "right")) - 1
-                    found[text] += [{"family": family, "start": int(borders[i] - offsets[text]), "end": int(borders[i + 1] - offsets[text]),
-                                     "probability": float(sure[i, FAMILIES.index(family)])} for family in families]
+                for line, classes in sorted(notices.items()):
+                    text = int(np.searchsorted(offsets, lines[line], "right")) - 1
+                    place = {"start": int(lines[line] - offsets[text]), "end": int(lines[line + 1] - offsets[text])}
+                    found[text] += [{"family": CLASSES[c], **place, "probability": p} for c, p in classes.items()
+                                    if c != UNKNOWN or len(classes) == 1]
                 yield pa.RecordBatch.from_arrays([batch.column(0)[begin:end], pa.array(found, kind)], names=["doc_id", "notices"])
     return run
 
@@ -215,8 +232,8 @@ def licence_notices(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id"
     """Licence notices of every document: doc_id and notices, an array of
     family, start and end (bytes of the paragraph) and probability, the
     classifier's for that family. A paragraph that names several families has
-    an entry for each; one that states a licence of no known family has the
-    family unknown.
+    an entry for each; one that states a licence of no
+    known family has the family unknown.
 
     Null, empty and notice-free texts have an empty array. Repeated rows are
     kept, a null id is carried, other columns are ignored.

@@ -174,7 +174,7 @@ def test_classifiers_on_held_out_texts(spark):
 def test_licence_notices(spark):
     texts = [*invented(4, 60), "Some words.\nReleased under the MIT License.\nMore words.", "All rights reserved.", "Licensed under CC BY-NC 4.0.", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r.doc_id: r.notices for r in licences.licence_notices(docs, licences.train(docs)).collect()}
+    found = {r.doc_id: r.notices for r in licences.licence_notices(docs, licences.train()).collect()}
     assert {i: [n.family for n in notices] for i, notices in found.items() if notices} == {len(texts) - 4: ["MIT"], len(texts) - 2: ["CC BY-NC"]}
     notice = found[len(texts) - 4][0]
     assert texts[-4].encode()[notice.start:notice.end] == b"Released under the MIT License.\n"
@@ -188,11 +188,28 @@ def test_short_and_unknown_licence_notices(spark):
             "License: Foobar-1.0": ["unknown"], "Licensed under the terms of the agreement.": ["unknown"],
             "mit": [], "Boost": [], "See the license file for details.": [], "It was released under pressure.": []}
     docs = spark.createDataFrame(list(enumerate([*want, *invented(4, 60)])), "doc_id long, text string")
-    found = {r.doc_id: r.notices for r in licences.licence_notices(docs, licences.train(docs)).collect()}
+    found = {r.doc_id: r.notices for r in licences.licence_notices(docs, licences.train()).collect()}
     assert {text: [n.family for n in found[i]] for i, text in enumerate(want)} == want
     assert not any(found[i] for i in found if i >= len(want))
 
 
+def test_notices_that_training_has_not_seen(spark):
+    # Made-up sentences; the long one has no full stop before or after its notice.
+    long = " ".join(f"word{i} of the list" for i in range(60))
+    want = {"Released under both the MIT and Apache licenses.": {"MIT", "Apache"}, "Drivers licensed under the age of 21 pay more.": set(),
+            "Dual-licensed under GPL-2.0-or-later and BSD-3-Clause.": {"GPL", "BSD"}, "Our nurses are licensed and insured.": set(),
+            "This package uses the GNU LGPL v2.1 license for its source code.": {"LGPL"}, "Mozilla released the new browser in May.": set(),
+            "You are free to copy and share this text under CC BY-SA 3.0.": {"CC BY-SA"}, "He bought a fishing license at the MIT shop.": set(),
+            "The team met in May. All of its code is licensed under the Mozilla Public License 2.0! Thank you.": {"MPL"},
+            f"{long} and is licensed under the Apache License 2.0 {long}": {"Apache"}, long: set(), "\n.!? \n": set()}
+    docs = spark.createDataFrame([*enumerate(want), (None, "MIT"), (None, "MIT")], "doc_id long, text string")
+    rows = licences.licence_notices(docs, licences.train()).collect()
+    found = {r.doc_id: {n.family for n in r.notices} for r in rows}
+    assert {text: found[i] for i, text in enumerate(want)} == want
+    assert [r.notices[0].family for r in rows if r.doc_id is None] == ["MIT", "MIT"]
+    assert licences.licence_notices(docs.limit(0), licences.train()).count() == 0
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
