@@ -145,6 +145,8 @@ OTHER = [
     "You can change the terms at any time in the general part of the page.",
     "The public may use the library and its software on any day of the week.",
     "In the first version of the story the author is the one to blame.",
+    "Er fuhr mit dem Zug in die Stadt und kam mit seiner Frau nach Hause.",
+    "Sie spricht mit den Kindern, und mit der Zeit wird es besser.",
     "We use this code for the following conditions and with other forms of the source.",
 ]
 # Sentences that use a licence's name for something else.

@@ -44,7 +44,11 @@ BESIDE = 0.1
 CONFIRMED = 0.6
 NO_NOTICE, UNKNOWN = 0, 1
 CLASSES = ["", "unknown", *NOTICES]
+# Words after "under" among which a name has to stand.
+NAME_WORDS = 5
 LICENCE = re.compile(rb"licen[sc]e|spdx", re.IGNORECASE)
+# Words that stand beside a name that makes up a whole notice.
+BESIDE_NAME = re.compile(rb"the|and|or|both|either|later|only|version|clause|v?\d+")
 # A name alone needs its capitals: "mit" and "Boost" are also common words.
 SPELLED_AS_NAME = re.compile(rb"[A-Z]{2}|[A-Z].*\d")
 
@@ -118,6 +122,15 @@ def families_named(words: list[bytes]) -> list[str]:
     return list(dict.fromkeys(found))
 
 
+def names_alone(words: list[bytes], whole: bool) -> bool:
+    """Whether names make up all words of a paragraph, or follow the first "under"."""
+    if b"under" in words:
+        words = words[words.index(b"under") + 1:]
+        return bool(families_named(words[:NAME_WORDS]))
+    in_names = {word for name in templates()[0] for word in name}
+    return whole and all(word in in_names or BESIDE_NAME.fullmatch(word) for word in words)
+
+
 def likeness(words: list[bytes], family: str) -> float:
     """Best share of word pairs in common with one of the family's wordings."""
     own = pairs_of(words)
@@ -181,13 +194,13 @@ def train() -> LicenceModel:
     return LicenceModel(weights, bias, float(np.clip(np.quantile(mistaken, 1 - MISTAKEN), 0.5, 0.9)))
 
 
-def confirmed(words: list[bytes], raw: bytes, sure: np.ndarray) -> list[int]:
+def confirmed(words: list[bytes], raw: bytes, sure: np.ndarray, whole: bool = True) -> list[int]:
     """Classes that a predicted notice is of: families that it names, or else the
-    likeliest one whose wording it has."""
+    likeliest one whose wording it has. A name alone has to be the whole paragraph."""
     says_licence = LICENCE.search(raw)
     likely = [c for c in range(UNKNOWN + 1, len(CLASSES)) if sure[c] >= BESIDE]
     named = [c for c in map(CLASSES.index, families_named(words)) if c in likely]
-    if named and not says_licence and not SPELLED_AS_NAME.search(raw):
+    if named and not says_licence and not (SPELLED_AS_NAME.search(raw) and names_alone(words, whole)):
         return []
     worded = [c for c in likely if len(words) > 4 and likeness(words, CLASSES[c]) >= CONFIRMED]
     return named or ([max(worded, key=lambda c: sure[c])] if worded else [UNKNOWN] if says_licence else [])
@@ -215,7 +228,8 @@ def _find(model):
                 for i in np.flatnonzero(1 - sure[:, NO_NOTICE] >= least).tolist():
                     raw = data[scan.starts[first[i]]:scan.ends[stop[i] - 1]].tobytes()
                     line = int(np.searchsorted(lines, borders[sentence[i]], "right")) - 1
-                    for c in confirmed(scan.join(first[i], stop[i]), raw, sure[i]):
+                    whole = borders[sentence[i]] == lines[line] and borders[sentence[i] + 1] == lines[line + 1]
+                    for c in confirmed(scan.join(first[i], stop[i]), raw, sure[i], whole):
                         known = notices.setdefault(line, {})
                         known[c] = max(known.get(c, 0.0), float(sure[i, c]))
                 found: list[list] = [[] for _ in range(end - begin)]

@@ -201,7 +201,8 @@ def test_notices_that_training_has_not_seen(spark):
             "This package uses the GNU LGPL v2.1 license for its source code.": {"LGPL"}, "Mozilla released the new browser in May.": set(),
             "You are free to copy and share this text under CC BY-SA 3.0.": {"CC BY-SA"}, "He bought a fishing license at the MIT shop.": set(),
             "The team met in May. All of its code is licensed under the Mozilla Public License 2.0! Thank you.": {"MPL"},
-            f"{long} and is licensed under the Apache License 2.0 {long}": {"Apache"}, long: set(), "\n.!? \n": set()}
+            f"{long} and is licensed under the Apache License 2.0 {long}": {"Apache"}, long: set(), "SIE KAM MIT DEM ZUG": set(), "Published under GPLv3.": {"GPL"},
+            "Die USA reden mit.": set(), "DER! MIT! UND": set(), "MIT or Apache 2.0": {"MIT", "Apache"}, "\n.!? \n": set()}
     docs = spark.createDataFrame([*enumerate(want), (None, "MIT"), (None, "MIT")], "doc_id long, text string")
     rows = licences.licence_notices(docs, licences.train()).collect()
     found = {r.doc_id: {n.family for n in r.notices} for r in rows}
