@@ -5,4 +5,4 @@ Every function takes and returns Spark DataFrames and processes all series
 (products, product selections or analysis requests) in one job.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -20,16 +20,11 @@ from demandlens.jobs.requests import REPORTS, report_writer, valid_requests
 from demandlens.operators.lines import clean_lines, counting_lines, typed_changes
 from demandlens.operators.series import dense_series, month_sequence
 from demandlens.plans import requests as rq
-from demandlens.session import cut_lineage, finished_parts, work_folder
-from demandlens.sources.line_log import LineLog, signed_lines
+from demandlens.session import cut_lineage, work_folder
+from demandlens.sources.line_log import LineLog, parts_done, signed_lines
 from demandlens.sources.tables import table_state
 
 
-def parts_done(spark: SparkSession, folder: str) -> list[int]:
-    """Runs of the line log up to which the parts in ``folder`` are complete."""
-    return sorted(int(name.removeprefix("through=")) for name in finished_parts(spark, folder))
-
-
 def refresh_demand(log: LineLog, root: str, keys: Sequence[str]) -> DataFrame:
     """Bring a gap-free monthly demand table per ``keys`` up to date and return it.
 

@@ -3,9 +3,10 @@
 A run merges all exports that have come since the last one. It adds one folder
 with the rows that changed a line: for every line and calendar month of export
 the last version of that month, beside the values it replaced (``was``, null for
-a new line). So a run writes as much as the exports changed, never the lines
-known before, and jobs that keep totals up to date read only the runs they have
-not seen. The current lines are the latest versions in the log.
+a new line) and whether it is the ``newest`` of its run. So a run writes as much as
+the exports changed, never the lines known before, and jobs that keep totals up to
+date read only the runs they have not seen. The current lines are the newest rows
+that no later run has replaced, so reading them does not merge all lines again.
 
 A run counts once its last part, the list of files it read, is complete; what a
 stopped run left is overwritten by the next one. Versions that are not newer than
@@ -21,12 +22,14 @@ from pyspark.sql import functions as F
 
 from demandlens.functions.dates import month_start
 from demandlens.functions.text import ATTRIBUTES
-from demandlens.operators.lines import LINE_KEY, current_lines
+from demandlens.operators.lines import LINE_KEY
 from demandlens.session import finished_parts
 
 # What demand depends on, kept of the version that a row replaces.
 REPLACED = ["exported_at", "customer_code", "due_date", "quantity", *ATTRIBUTES]
 FILE = ["file_path", "file_size", "file_modification_time"]
+# What a run adds to the exported columns.
+ADDED = ["export_month", "was", "newest"]
 # Names of new files up to which only these are read; with more, all files are.
 NAMED_FILES = 1000
 
@@ -59,8 +62,12 @@ class LineLog:
         changes = self.changes()
         if changes is None:
             return None
-        others = [c for c in changes.columns if c not in (*LINE_KEY, "export_month", "was", "run")] if columns is None else columns
-        return current_lines(changes.select(*dict.fromkeys([*LINE_KEY, "exported_at", *others])))
+        others = [c for c in changes.columns if c not in (*LINE_KEY, *ADDED, "run")] if columns is None else columns
+        newest = changes.where("newest").select(*dict.fromkeys([*LINE_KEY, "exported_at", *others]))
+        if later := self.runs()[1:]:
+            replaced = self._read("lines", later).where("was IS NOT NULL").select(*LINE_KEY, "was.exported_at")
+            newest = newest.join(replaced, [*LINE_KEY, "exported_at"], "left_anti")
+        return newest
 
     def merge_files(self, exports: DataFrame) -> int | None:
         """Merge those files below ``exports`` (a table as read from its folder)
@@ -79,12 +86,11 @@ class LineLog:
         """Merge export rows as one run and return its number."""
         runs = self.runs()
         run = runs[-1] + 1 if runs else 0
-        others = [c for c in exports.columns if c not in LINE_KEY]
-        values = [c for c in REPLACED if c in others]
-        # Dealt by line once: the last version per month, the join and the window all follow that.
+        values = [c for c in REPLACED if c in exports.columns]
+        versions = Window.partitionBy(*LINE_KEY).orderBy("exported_at")
+        # Dealt and sorted by line once. Only the last version of a month has none of the same month after it.
         dealt = exports.withColumn("export_month", month_start(F.to_date("exported_at"))).repartition(*LINE_KEY)
-        new = dealt.groupBy(*LINE_KEY, "export_month").agg(F.max_by(F.struct(*others), F.col("exported_at")).alias("_v"))
-        new = new.select(*LINE_KEY, *(F.col(f"_v.{c}").alias(c) for c in others), "export_month")
+        new = dealt.withColumn("_next", F.lead("export_month").over(versions)).where("_next IS NULL OR _next != export_month").drop("_next")
         known = F.lit(None)
         if runs:
             # Order numbers rise over time, so their range skips most older row groups.
@@ -93,14 +99,19 @@ class LineLog:
             before = log.groupBy(*LINE_KEY).agg(F.max_by(F.struct(*values), F.col("exported_at")).alias("_known"))
             new = new.join(before, LINE_KEY, "left").where("_known IS NULL OR exported_at > _known.exported_at")
             known = F.col("_known")
-        replaced = F.lag(F.struct(*values)).over(Window.partitionBy(*LINE_KEY).orderBy("exported_at"))
-        changed = new.withColumn("was", F.coalesce(replaced, known)).select(*exports.columns, "export_month", "was")
+        changed = new.withColumns({"was": F.coalesce(F.lag(F.struct(*values)).over(versions), known),
+                                   "newest": F.lead("exported_at").over(versions).isNull()}).select(*exports.columns, *ADDED)
         changed.write.mode("overwrite").parquet(f"{self.root}/lines/run={run}")
         seen = self.spark.createDataFrame([], "file_path string, file_size long, file_modification_time timestamp") if files is None else files
         seen.write.mode("overwrite").parquet(f"{self.root}/files/run={run}")
         return run
 
 
+def parts_done(spark: SparkSession, folder: str) -> list[int]:
+    """Runs of the line log up to which the parts in ``folder`` are complete."""
+    return sorted(int(name.removeprefix("through=")) for name in finished_parts(spark, folder))
+
+
 def signed_lines(changes: DataFrame) -> DataFrame:
     """What changed lines add to demand (``sign`` 1) and what their earlier
     versions take out of it (-1), with the columns that demand depends on."""

@@ -132,3 +132,15 @@ def test_request_stream_equals_the_batch_job(spark, tables):
         got = values(request_series_stream(spark, f"{folder}/order_lines.parquet", schema, valid, root))
         assert got == values(requests.request_demand_series(spark, folder))
     assert sum(got.values()) > 0
+
+
+def test_current_lines_are_read_without_merging_again(spark, tables):
+    folder, add = tables
+    log = LineLog(spark, work_folder(spark, "test_line_log", uuid4().hex))
+    add(EXPORTS[1] + EXPORTS[2] + EXPORTS[3])
+    log.merge_files(spark.read.parquet(f"{folder}/order_lines.parquet"))
+    assert "Exchange" not in log.current()._jdf.queryExecution().executedPlan().toString()
+    # Late rows: a new line, and an outdated version of a known one.
+    add(LATE)
+    log.merge_files(spark.read.parquet(f"{folder}/order_lines.parquet"))
+    assert {r.order_no: r.quantity for r in log.current().collect()} == {"SO1": "7", "SO2": "2", "SO3": "9", "SO4": "NA", "SO5": "8"}
