@@ -72,6 +72,19 @@ def selection_mask(cols: list[str] = ATTRIBUTES) -> Column:
     return total
 
 
+def by_period(lines: DataFrame, valid: DataFrame) -> DataFrame:
+    """Lines with the due date moved back to the first day of its period.
+
+    A period is a month, cut where the range of a request starts or ends within
+    it. All its days lie in the same ranges, so requests match it as one day.
+    """
+    edges = valid.select(F.explode(F.array("start_date", F.date_add("end_date", 1))).alias("_edge"))
+    cuts = broadcast_if_small(edges.groupBy(month_start("_edge").alias("_month")).agg(F.collect_set("_edge").alias("_cuts")))
+    last_cut = F.array_max(F.filter("_cuts", lambda day: day <= F.col("due_date")))
+    return (lines.withColumn("_month", month_start("due_date")).join(cuts, "_month", "left")
+            .withColumn("due_date", F.greatest("_month", last_cut)).drop("_month", "_cuts"))
+
+
 def daily_line_groups(clean: DataFrame, excluded_customer: int = EXCLUDED_CUSTOMER, by: Sequence[str] = ()) -> DataFrame:
     """Lines reduced to attribute combination, customer class and due date (and ``by``)."""
     return clean.groupBy(
@@ -95,7 +108,10 @@ def match_requests(groups: DataFrame, valid: DataFrame, by: Sequence[str] = ())
         *by, "_mask", *[F.when((F.col("_mask").bitwiseAND(1 << i)) != 0, F.col(a)).alias(a)
                    for i, a in enumerate(ATTRIBUTES)],
         "excluded", "due_date", "quantity", "lines")
-    per_mask = blanked.groupBy(*by, "_mask", *ATTRIBUTES, "excluded", "due_date").agg(
+    # Copies that no request selects go before they are summed up.
+    selections = broadcast_if_small(reqs.select("_mask", *ATTRIBUTES).distinct())
+    selected = [blanked["_mask"] == selections["_mask"]] + [blanked[a].eqNullSafe(selections[a]) for a in ATTRIBUTES]
+    per_mask = blanked.join(selections, selected, "left_semi").groupBy(*by, "_mask", *ATTRIBUTES, "excluded", "due_date").agg(
         F.sum("quantity").alias("quantity"), F.sum("lines").alias("lines"))
     side = broadcast_if_small(reqs.select("request_id", "_mask", *ATTRIBUTES, "start_date", "end_date"))
     cond = [per_mask["_mask"] == side["_mask"]] + [per_mask[a].eqNullSafe(side[a]) for a in ATTRIBUTES]

@@ -1,86 +1,60 @@
-"""Series of analysis requests kept current from a stream of exports.
-
-Spark keeps the latest version of every order line as keyed state. When a newer
-one arrives, the stream passes on what the line adds to demand now and, negated,
-what its earlier version added. So a revised line leaves the months and requests
-that it no longer fits. Each micro-batch matches only these changes with the
-requests and stores what they change per request and month; a series is the sum
-of these. Copies and older versions change nothing, and no line is ever too late.
+"""Series of analysis requests kept current from new exports.
+
+New order lines are merged into a log of changed lines. Each run of the log tells
+what a line adds to demand now and what its earlier version added, so a revised
+line leaves the months and requests that it no longer fits. Only these changes are
+matched with the requests, and what they change per request and month is stored;
+a series is the sum of these. Copies and older versions change nothing, and no
+line is ever too late.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from demandlens.functions.text import ATTRIBUTES
 from demandlens.operators.lines import LINE_KEY, typed_changes
-from demandlens.plans.requests import daily_line_groups, match_requests, series_changes
-from demandlens.session import finished_parts, ship_package
-
-VALUES = ["customer_code", "due_date", "quantity", *ATTRIBUTES]
-VALUES_TYPE = ", ".join(f"{c} {'long' if c == 'customer_code' else 'string'}" for c in VALUES)
-STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-}
-
+from demandlens.plans.requests import by_period, daily_line_groups, match_requests, series_changes
+from demandlens.sources.line_log import LineLog, parts_done, signed_lines
 
-class LineVersions(StatefulProcessor):
-    """Latest version of each order line; yields what a newer one changes."""
+COLUMNS = [*LINE_KEY, "exported_at", "customer_code", "due_date", "quantity", *ATTRIBUTES]
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.latest = handle.getValueState("latest", f"version long, {VALUES_TYPE}")
 
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        known = self.latest.get()
-        new = max(rows, key=lambda row: row.version)
-        if known is not None and new.version <= known[0]:
-            return
-        now = tuple(new[c] for c in VALUES)
-        self.latest.update((new.version, *now))
-        yield Row("sign", *VALUES)(1, *now)
-        if known is not None:
-            yield Row("sign", *VALUES)(-1, *known[1:])
-
-    def close(self) -> None:
-        pass
+def store_changes(log: LineLog, valid: DataFrame, folder: str, by: Sequence[str] = ()) -> list[int]:
+    """Store what the new runs of the log change in the requests' monthly values,
+    as one part below ``folder``; returns the last run of every part."""
+    done = parts_done(log.spark, folder)
+    changes = log.changes(after=done[-1] if done else -1)
+    if changes is not None:
+        groups = daily_line_groups(by_period(typed_changes(signed_lines(changes), by), valid), by=by)
+        done.append(log.runs()[-1])
+        series_changes(match_requests(groups, valid, by=by), by).write.mode("overwrite").parquet(f"{folder}/through={done[-1]}")
+    return done
 
 
 def run_request_stream(spark: SparkSession, source: str, schema, valid: DataFrame, root: str,
-                       files_per_trigger: int = 1, partitions: int | None = None) -> DataFrame:
+                       files_per_trigger: int = 1) -> DataFrame:
     """Process every export file available under ``source`` and return the
     summed value per request and month.
 
-    The checkpoint in ``root`` holds the state and the files read, so the next
-    run goes on from there. A batch replayed after a failure gets its state as
-    it was and overwrites its own folder. The state is dealt over ``partitions``
-    tasks, by default as many as the cluster runs at once; the first run fixes it.
+    The checkpoint in ``root`` holds the files read, so the next run goes on from
+    there. Lines of a batch replayed after a failure are not newer than those in
+    the log, and changes that were not stored yet are stored then.
     """
-    ship_package(spark)
-    updates = f"{root}/updates"
-    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source).select(
-        *LINE_KEY, F.unix_micros(F.col("exported_at").cast("timestamp")).alias("version"), *VALUES)
-    changed = lines.groupBy(*LINE_KEY).transformWithState(LineVersions(), f"sign int, {VALUES_TYPE}", "append", "none")
+    log, updates = LineLog(spark, f"{root}/lines"), f"{root}/updates"
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        matched = match_requests(daily_line_groups(typed_changes(batch)), valid)
-        series_changes(matched, []).write.mode("overwrite").parquet(f"{updates}/batch={batch_id}")
-
-    settings = STATE_STORE | {"spark.sql.shuffle.partitions": str(partitions or spark.sparkContext.defaultParallelism)}
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        query = (changed.writeStream.outputMode("append").foreachBatch(store).option("checkpointLocation", f"{root}/checkpoint")
-                 .trigger(availableNow=True).start())
-        query.awaitTermination()
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-    parts = [f"{updates}/{name}" for name in finished_parts(spark, updates)]
+        log.merge(batch)
+        store_changes(log, valid, updates)
+
+    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source).select(*COLUMNS)
+    query = (lines.writeStream.foreachBatch(store).option("checkpointLocation", f"{root}/checkpoint")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    parts = [f"{updates}/through={run}" for run in parts_done(spark, updates)]
     if not parts:
         return spark.createDataFrame([], "request_id long, month date, value double")
     return spark.read.parquet(*parts).groupBy("request_id", "month").agg(F.sum("change").alias("value"))
