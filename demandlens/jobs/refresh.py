@@ -23,6 +23,7 @@ from demandlens.plans import requests as rq
 from demandlens.session import cut_lineage, work_folder
 from demandlens.sources.line_log import LineLog, parts_done, signed_lines
 from demandlens.sources.tables import table_state
+from demandlens.streaming.requests import store_changes
 
 
 def refresh_demand(log: LineLog, root: str, keys: Sequence[str]) -> DataFrame:
@@ -54,13 +55,7 @@ def request_changes(log: LineLog, valid: DataFrame, root: str) -> DataFrame:
     """Change of every request's monthly values by export month, one part per
     run (column ``through``); only new runs of the log are matched."""
     spark, folder = log.spark, f"{root}/changes"
-    done = parts_done(spark, folder)
-    changes = log.changes(after=done[-1] if done else -1)
-    if changes is not None:
-        groups = rq.daily_line_groups(typed_changes(signed_lines(changes), ["export_month"]), by=["export_month"])
-        done.append(log.runs()[-1])
-        rq.series_changes(rq.match_requests(groups, valid, by=["export_month"]), ["export_month"]) \
-            .write.mode("overwrite").parquet(f"{folder}/through={done[-1]}")
+    done = store_changes(log, valid, folder, by=["export_month"])
     return spark.read.option("basePath", folder).parquet(*(f"{folder}/through={run}" for run in done))
 
 
@@ -70,7 +65,7 @@ def renew_reports(log: LineLog, valid: DataFrame, root: str) -> None:
     A report has a folder per request, so those of other requests stay as they are.
     """
     lines = clean_lines(log.current(["customer_code", "due_date", "quantity", *ATTRIBUTES]))
-    series = cut_lineage(rq.request_series(rq.match_requests(rq.daily_line_groups(lines), valid), valid))
+    series = cut_lineage(rq.request_series(rq.match_requests(rq.daily_line_groups(rq.by_period(lines, valid)), valid), valid))
     report = report_writer(series, valid)
     for name in REPORTS:
         if name != "rejected":

@@ -34,7 +34,7 @@ def valid_requests(spark: SparkSession, tables: str) -> DataFrame:
 
 def _matched(spark: SparkSession, tables: str, valid: DataFrame) -> DataFrame:
     lines = cleaned(spark, tables, ["customer_code", "due_date", "quantity", *ATTRIBUTES])
-    return rq.match_requests(rq.daily_line_groups(lines), valid)
+    return rq.match_requests(rq.daily_line_groups(rq.by_period(lines, valid)), valid)
 
 
 def _series(spark: SparkSession, tables: str, valid: DataFrame) -> DataFrame:

@@ -144,3 +144,10 @@ def test_current_lines_are_read_without_merging_again(spark, tables):
     add(LATE)
     log.merge_files(spark.read.parquet(f"{folder}/order_lines.parquet"))
     assert {r.order_no: r.quantity for r in log.current().collect()} == {"SO1": "7", "SO2": "2", "SO3": "9", "SO4": "NA", "SO5": "8"}
+
+
+def test_days_that_no_request_tells_apart_are_one_period(spark):
+    valid = spark.sql("SELECT DATE'2020-01-01' AS start_date, DATE'2020-02-10' AS end_date")
+    lines = spark.sql("SELECT explode(sequence(DATE'2020-01-01', DATE'2020-03-31')) AS due_date UNION ALL SELECT NULL")
+    periods = {str(r.due_date): r["count"] for r in requests.rq.by_period(lines, valid).groupBy("due_date").count().collect()}
+    assert periods == {"2020-01-01": 31, "2020-02-01": 10, "2020-02-11": 19, "2020-03-01": 31, "None": 1}
