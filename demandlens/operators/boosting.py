@@ -11,6 +11,7 @@ first up to a leaf limit, and keep a minimum number of rows per leaf.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import cache
 
 import numpy as np
 
@@ -53,54 +54,75 @@ class _Tree:
         return out
 
 
-def _best_split(x: np.ndarray, r: np.ndarray, rows: np.ndarray, min_leaf: int):
+@cache
+def _cuts(n: int, min_leaf: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows left and right of every cut of ``n`` sorted rows that leaves enough on both sides."""
+    left = np.arange(min_leaf, n - min_leaf + 1, dtype=float)
+    return left, n - left
+
+
+def _ranks(x: np.ndarray) -> np.ndarray:
+    """Rank of every value within its feature, one line per feature.
+
+    Equal values share a rank. Small whole numbers sort much faster than floats.
+    """
+    ranks = np.array([np.unique(column, return_inverse=True)[1] for column in x.T])
+    return ranks.astype(np.int16 if len(x) < 2**15 else np.int64)
+
+
+def _best_split(x: np.ndarray, ranks: np.ndarray, r: np.ndarray, rows: np.ndarray, min_leaf: int):
     """Best (gain, feature, threshold, left rows, right rows) of one leaf, or None.
 
-    All features are searched at once: the leaf's rows are sorted per feature
-    column, residuals are summed cumulatively, and the gain of every cut that
-    leaves ``min_leaf`` rows on each side is scored in one array.
+    ``r`` has the residuals of ``rows``.
+
+    All features are searched at once: the leaf's rows are sorted per feature,
+    residuals are summed cumulatively, and the gain of every cut that leaves
+    ``min_leaf`` rows on each side is scored in one array.
     """
     n = len(rows)
     if n < 2 * min_leaf:
         return None
-    xr = x[rows]
-    order = np.argsort(xr, axis=0, kind="stable")
-    xs = np.take_along_axis(xr, order, axis=0)
-    cs = np.cumsum(r[rows][order], axis=0)
-    total = cs[-1, 0]
-    k = np.arange(min_leaf, n - min_leaf + 1)
-    left = cs[k - 1]
-    kk = k[:, None].astype(float)
-    gain = left * left / kk + (total - left) ** 2 / (n - kk) - total * total / n
-    gain = np.where(xs[k - 1] < xs[k], gain, -np.inf)
-    flat = int(np.argmax(gain))
-    i, f = divmod(flat, gain.shape[1])
-    if not gain[i, f] > 1e-12:
+    own = ranks[:, rows]
+    order = own.argsort(axis=1, kind="stable")
+    own.sort(axis=1)
+    sums = r[order].cumsum(axis=1)
+    total = sums[0, -1]
+    n_left, n_right = _cuts(n, min_leaf)
+    left = sums[:, min_leaf - 1:n - min_leaf]
+    gain = left * left / n_left + (total - left) ** 2 / n_right - total * total / n
+    gain[own[:, min_leaf - 1:n - min_leaf] == own[:, min_leaf:n - min_leaf + 1]] = -np.inf
+    # Of equal gains the one with fewer rows on the left wins, then the first feature.
+    i, f = divmod(int(gain.T.argmax()), len(gain))
+    if not gain[f, i] > 1e-12:
         return None
-    cut = k[i]
-    part = rows[order[:, f]]
-    return float(gain[i, f]), int(f), float((xs[cut - 1, f] + xs[cut, f]) / 2.0), part[:cut], part[cut:]
+    cut = min_leaf + i
+    part = rows[order[f]]
+    return float(gain[f, i]), f, float((x[part[cut - 1], f] + x[part[cut], f]) / 2.0), part[:cut], part[cut:]
 
 
-def _grow(x: np.ndarray, r: np.ndarray, max_leaves: int, min_leaf: int) -> _Tree:
+def _grow(x: np.ndarray, ranks: np.ndarray, r: np.ndarray, max_leaves: int, min_leaf: int) -> tuple[_Tree, np.ndarray]:
+    """A tree for the residuals ``r``, and what it predicts for its own rows."""
     tree = _Tree()
     rows = np.arange(len(r))
     root = tree.add_leaf(float(r.mean()))
-    frontier = {root: (rows, _best_split(x, r, rows, min_leaf))}
+    fitted, apart = np.full(len(r), tree.value[root]), True
+    # Leaves that can be split, and how.
+    frontier = {root: split} if (split := _best_split(x, ranks, r, rows, min_leaf)) else {}
     leaves = 1
-    while leaves < max_leaves:
-        candidates = [(s[0], node) for node, (_, s) in frontier.items() if s is not None]
-        if not candidates:
-            break
-        _, node = max(candidates)
-        _, (_, f, thr, lrows, rrows) = frontier.pop(node)
+    while frontier and leaves < max_leaves:
+        node = max(frontier, key=lambda k: (frontier[k][0], k))
+        _, f, thr, lrows, rrows = frontier.pop(node)
         tree.feature[node], tree.threshold[node] = f, thr
-        for side, part in (("left", lrows), ("right", rrows)):
-            child = tree.add_leaf(float(r[part].mean()))
-            getattr(tree, side)[node] = child
-            frontier[child] = (part, _best_split(x, r, part, min_leaf))
+        # The middle of two neighbouring floats can be the upper one.
+        apart = apart and thr < x[rrows[0], f]
+        for side, part in ((tree.left, lrows), (tree.right, rrows)):
+            own = r[part]
+            side[node] = child = tree.add_leaf(float(np.add.reduce(own) / len(own)))
+            fitted[part] = tree.value[child]
+            if split := _best_split(x, ranks, own, part, min_leaf):
+                frontier[child] = split
         leaves += 1
-    return tree
+    return tree, fitted if apart else tree.predict(x)
 
 
 class BoostedTrees:
@@ -121,9 +143,10 @@ class BoostedTrees:
         self.init = float(y.mean())
         pred = np.full(len(y), self.init)
         self.trees = []
+        ranks = _ranks(x)
         for _ in range(self.n_trees):
-            tree = _grow(x, y - pred, self.max_leaves, self.min_leaf)
-            pred = pred + self.learning_rate * tree.predict(x)
+            tree, fitted = _grow(x, ranks, y - pred, self.max_leaves, self.min_leaf)
+            pred = pred + self.learning_rate * fitted
             self.trees.append(tree)
         return self
 

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from demandlens.operators import features as feat
-from demandlens.operators import models
+from demandlens.operators import boosting, models
 from demandlens.operators.boosting import BoostedTrees
 from tests.series_fixtures import series
 
@@ -47,3 +47,27 @@ def test_constant_series_pooled_prediction(spark):
     test = split.where("split = 'test'").select(*K, "month", *feat.MA_FEATURES)
     out = models.predict_rows(asm, model, test, feat.MA_FEATURES, "pred").select(F.max("pred"), F.min("pred")).first()
     assert abs(out[0] - 7.0) < 1e-9 and abs(out[1] - 7.0) < 1e-9
+
+
+def test_best_split_equals_a_search_over_all_cuts():
+    rng = np.random.default_rng(3)
+    # Few different values, so many rows tie.
+    x, r = rng.integers(0, 9, size=(40, 3)).astype(float), rng.normal(size=40)
+    rows = np.arange(40)
+    gain, f, threshold, left, right = boosting._best_split(x, boosting._ranks(x), r, rows, 4)
+
+    def gain_of(side):
+        return sum(r[s].sum() ** 2 / len(r[s]) for s in (side, ~side)) - r.sum() ** 2 / len(r)
+
+    sides = [x[:, k] <= v for k in range(3) for v in np.unique(x[:, k])]
+    assert np.isclose(gain, max(gain_of(s) for s in sides if 4 <= s.sum() <= 36))
+    assert set(left) == set(np.flatnonzero(x[:, f] <= threshold)) and len(left) + len(right) == 40
+
+
+def test_learner_predicts_its_own_rows_as_fitted():
+    x, y = np.random.default_rng(4).normal(size=(50, 2)), np.arange(50.0)
+    # Neighbouring floats, whose middle is one of them.
+    x[:25, 0], x[25:, 0] = 1.0, np.nextafter(1.0, 2.0)
+    residual = y - y.mean()
+    tree, fitted = boosting._grow(x, boosting._ranks(x), residual, 60, 4)
+    assert np.array_equal(tree.predict(x), fitted)
