@@ -25,22 +25,31 @@ MODEL_KEYS = ["model"]
 COUNTING_COLUMNS = ["customer_code", "due_date", "quantity"]
 
 
+def exported(spark: SparkSession, tables: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Order lines as exported, reading only ``columns`` (all when None) and what a merge needs."""
+    lines = read_table(spark, tables, "order_lines")
+    if columns is not None:
+        keep = ["order_no", "line_no", "exported_at", *[c for c in columns if c not in ("order_no", "line_no")]]
+        lines = lines.select(*dict.fromkeys(keep))
+    return lines
+
+
 def current(spark: SparkSession, tables: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Current order lines, reading only ``columns`` (all when None).
 
     The projection is applied before the merge, so the scan reads and the
     shuffle carries only what the job uses.
     """
-    lines = read_table(spark, tables, "order_lines")
-    if columns is not None:
-        keep = ["order_no", "line_no", "exported_at", *[c for c in columns if c not in ("order_no", "line_no")]]
-        lines = lines.select(*dict.fromkeys(keep))
-    return current_lines(lines)
+    return current_lines(exported(spark, tables, columns))
 
 
 def cleaned(spark: SparkSession, tables: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Current lines with typed values, reading only ``columns`` (all when None)."""
-    return clean_lines(current(spark, tables, columns))
+    """Current lines with typed values, reading only ``columns`` (all when None).
+
+    Text is read before the merge: the shuffle carries typed values, and filters
+    above it do not read the same text again.
+    """
+    return current_lines(clean_lines(exported(spark, tables, columns), also=["exported_at"])).drop("exported_at")
 
 
 def counting(spark: SparkSession, tables: str, keys: Sequence[str] = ATTRIBUTES) -> DataFrame:

@@ -40,11 +40,11 @@ def current_lines(lines: DataFrame, version_col: str = "exported_at") -> DataFra
     return latest.select(*LINE_KEY, *[F.col(f"_v.{c}").alias(c) for c in others])
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
-    """Typed order lines from export text (input: one row per line).
+def clean_lines(lines: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Typed order lines from export text, one per row, with columns ``also`` as they are.
 
     Only the columns present are cleaned, so a job that reads a few columns
-    carries only those through the merge and the cleaning.
+    carries only those through the cleaning and the merge.
     """
     exprs: dict[str, Column] = {
         "quantity": parse_whole("quantity"),
@@ -57,7 +57,7 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     for a in ATTRIBUTES:
         exprs[a] = fill_attribute(a)
     present = [c for c in CLEAN_COLUMNS if c in lines.columns]
-    return lines.select(*[exprs[c].alias(c) if c in exprs else F.col(c) for c in present])
+    return lines.select(*[exprs[c].alias(c) if c in exprs else F.col(c) for c in present], *also)
 
 
 def typed_changes(signed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
