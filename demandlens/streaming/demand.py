@@ -33,6 +33,8 @@ from demandlens.operators.lines import EXCLUDED_CUSTOMER, LINE_KEY
 from demandlens.session import path_exists
 
 CONTRIBUTION = ["version", "counts", "series", "period", "qty"]
+# Rows, new and known, that one task compares on average at most.
+TASK_ROWS = 1_000_000
 
 
 def contribution_rows(lines: DataFrame, series_cols: Sequence[str], period: str,
@@ -92,7 +94,8 @@ class DemandSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = latest_versions(contribution_rows(batch, self.series_cols, self.period, self.start, self.end))
+        rows = contribution_rows(batch, self.series_cols, self.period, self.start, self.end)
+        new = latest_versions(rows)
         log, own = f"{self.root}/lines", f"{self.root}/lines/batch={batch_id}"
         stored = StructType([*new.schema, StructField("was", StructType([new.schema[c] for c in CONTRIBUTION]))])
         if path_exists(spark, log):
@@ -100,7 +103,13 @@ class DemandSink:
             seen = seen.where(F.col("batch") < batch_id)
         else:
             seen = spark.createDataFrame([], stored)
-        changed_lines(seen, new).write.mode("overwrite").parquet(own)
+        # The log grows with every batch, so each of a fixed number of parts would grow too.
+        parts, usual = -(-(rows.count() + seen.count()) // TASK_ROWS), spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", max(parts, int(usual)))
+        try:
+            changed_lines(seen, new).write.mode("overwrite").parquet(own)
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", usual)
         demand_changes(spark.read.schema(stored).parquet(own)).write.mode("overwrite").parquet(
             f"{self.root}/updates/batch={batch_id}")
 

@@ -3,9 +3,12 @@
 from datetime import datetime
 from uuid import uuid4
 
+from pyspark.sql import functions as F
+
 from demandlens.jobs.streams import daily_demand_stream
 from demandlens.session import work_folder
 from demandlens.sources import uploads as up
+from demandlens.streaming import demand
 from demandlens.streaming.demand import DemandSink
 from demandlens.streaming.uploads import run_upload_stream
 from tests.test_uploads import HAND_WORKED, upload_frame
@@ -76,3 +79,22 @@ def test_replayed_batch_counts_once(spark):
     for batch_id in (0, 0, 1, 1):
         sink(rows, batch_id)
     assert [(r["value"], r["lines"]) for r in sink.totals(spark).collect()] == [(5.0, 1)]
+
+
+def test_lines_are_compared_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(demand, "TASK_ROWS", 100)
+    few = spark.newSession()
+    # Two parts, neither joined nor broadcast, unless the stream asks for more.
+    for setting, value in {"shuffle.partitions": 2, "adaptive.coalescePartitions.enabled": False, "autoBroadcastJoinThreshold": -1}.items():
+        few.conf.set(f"spark.sql.{setting}", value)
+    # Made-up lines: the second export revises every line of the first.
+    lines = few.range(2000).selectExpr("concat('SO', id) order_no", "1 line_no", "timestamp'2020-01-01' exported_at", "1L customer_code",
+                                       "'A' model", "'10' capacity", "'5' quantity", "'2020/1/15' due_date")
+    revised = lines.withColumns({"exported_at": F.lit(datetime(2020, 2, 1)), "quantity": F.lit("7")})
+    sink = DemandSink(work_folder(spark, "test_parts", RUN), ["model"], "day", "2015-01-01", "2025-12-31")
+    for batch_id, batch in enumerate([lines, revised]):
+        sink(batch, batch_id)
+    sizes = spark.read.parquet(f"{sink.root}/lines").groupBy(F.input_file_name()).count()
+    assert sizes.agg(F.max("count")).first()[0] <= 200
+    assert few.conf.get("spark.sql.shuffle.partitions") == "2"
+    assert [(r["value"], r["lines"]) for r in sink.totals(spark).collect()] == [(14000.0, 2000)]
